@@ -1,0 +1 @@
+CHECK_SQL = {}
