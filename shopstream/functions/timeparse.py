@@ -30,13 +30,20 @@ def parse_event_time(text: Column) -> Column:
 
 
 def floor_micros(ts: Column, unit_micros: int) -> Column:
-    """Start of the epoch-aligned bucket of ``unit_micros`` holding ``ts``."""
-    return F.timestamp_micros(F.floor(F.unix_micros(ts) / F.lit(unit_micros)) * F.lit(unit_micros))
+    """Start of the epoch-aligned bucket of ``unit_micros`` holding ``ts`` (exact integer arithmetic)."""
+    micros = F.unix_micros(ts)
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(unit_micros)))
+
+
+def bucket_index(ts: Column, unit_micros: int) -> Column:
+    """Number of the epoch-aligned bucket of ``unit_micros`` holding ``ts``."""
+    micros = F.unix_micros(ts)
+    return ((micros - F.pmod(micros, F.lit(unit_micros))) / F.lit(unit_micros)).cast("long")
 
 
 def utc_day(ts: Column) -> Column:
     """The UTC calendar day of an instant, as a date."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
+    return F.date_from_unix_date(bucket_index(ts, MICROS_PER_DAY).cast("int"))
 
 
 def utc_hour(ts: Column) -> Column:
@@ -47,8 +54,8 @@ def utc_hour(ts: Column) -> Column:
 def iso_utc_text(ts: Column) -> Column:
     """Render an instant as ISO text in UTC without zone, with 6 fraction digits."""
     micros = F.unix_micros(ts)
-    day = F.floor(micros / F.lit(MICROS_PER_DAY))
-    rest = micros - day * F.lit(MICROS_PER_DAY)
+    day = bucket_index(ts, MICROS_PER_DAY)
+    rest = F.pmod(micros, F.lit(MICROS_PER_DAY))
 
     def two(c: Column) -> Column:
         return F.lpad(c.cast("string"), 2, "0")

@@ -36,6 +36,27 @@ def decode_orders(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
+def decode_all(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every record with its decoded fields and ``is_row`` (the record gives an order row).
+
+    One JSON parse serves both the kept rows and the per-record bookkeeping
+    of a replay.  Columns: the raw-table columns, ``is_row`` and ``keep``.
+    """
+    decoded = records.select(
+        decode_payload(F.col("value")).alias("d"),
+        F.col("timestamp").alias("kafka_ingest_time"),
+        *[F.col(c) for c in keep],
+    )
+    is_row = F.col("d.order_id").isNotNull()
+    return decoded.select(
+        *[F.col(f"d.{f}").alias(f) for f in ORDER_FIELDS],
+        "kafka_ingest_time",
+        F.when(is_row, parse_event_time(F.col("d.timestamp"))).alias("event_time"),
+        is_row.alias("is_row"),
+        *keep,
+    )
+
+
 def reject_reason() -> F.Column:
     """Why a message gives no order row, or null when it decodes to one.
 

@@ -16,11 +16,9 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.functions.codec import decode_payload
-from shopstream.functions.timeparse import parse_event_time
 from shopstream.operators import replay
-from shopstream.operators.codec import decode_orders
-from shopstream.session import use_utc, work_path
+from shopstream.operators.codec import decode_all, decode_orders
+from shopstream.session import cut_lineage, use_utc, work_path
 from shopstream.sources.tables import load_named, table_path
 from shopstream.sources.topic import read_order_stream, stage_topic_files
 from shopstream.streaming.pipeline import PipelinePaths, await_all, start_pipeline
@@ -107,18 +105,19 @@ def order_stream_app(spark: SparkSession, base_dir: str, preview: bool = False,
 # --------------------------------------------------------------------------- replays
 
 def _topic_replay(spark: SparkSession, base_dir: str, interval_micros: int):
-    """Batch plan and tagged order rows of the topic replayed in ``interval_micros`` batches."""
+    """Batch plan and tagged order rows of the topic replayed in ``interval_micros`` batches.
+
+    The topic is decoded once and checkpointed to the shared folder; the plan
+    (one row per batch) is checkpointed too, since the row tagging, the
+    watermark scalars and the timeline all read it.
+    """
     use_utc(spark)
     messages = load_named(spark, base_dir, "order_messages")
-    parsed = messages.select(decode_payload(F.col("value")).alias("d"), F.col("timestamp").alias("arrival"))
-    is_row = F.col("d.order_id").isNotNull()
-    arrivals = parsed.select(
-        "arrival", is_row.alias("is_row"),
-        F.when(is_row, parse_event_time(F.col("d.timestamp"))).alias("event_time"),
+    decoded = cut_lineage(
+        decode_all(messages, keep=("partition", "offset")).withColumn("arrival", F.col("kafka_ingest_time"))
     )
-    plan = replay.batch_plan(arrivals, interval_micros)
-    rows = decode_orders(messages, keep=("partition", "offset")).withColumn(
-        "arrival", F.col("kafka_ingest_time"))
+    plan = cut_lineage(replay.batch_plan(decoded.select("arrival", "is_row", "event_time"), interval_micros))
+    rows = decoded.filter(F.col("is_row")).drop("is_row")
     return plan, replay.mark_late(rows, plan, interval_micros)
 
 
@@ -127,7 +126,7 @@ def _bronze_replay(spark: SparkSession, base_dir: str, interval_micros: int):
     use_utc(spark)
     bronze = load_named(spark, base_dir, "bronze_orders").withColumn("arrival", F.col("kafka_ingest_time"))
     arrivals = bronze.select("arrival", F.lit(True).alias("is_row"), "event_time")
-    plan = replay.batch_plan(arrivals, interval_micros)
+    plan = cut_lineage(replay.batch_plan(arrivals, interval_micros))
     return plan, replay.mark_late(bronze, plan, interval_micros)
 
 
