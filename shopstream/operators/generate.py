@@ -42,7 +42,8 @@ def uuid4_text(seed: int, name: str) -> Column:
 
 
 def generate_orders(spark: SparkSession, catalog: DataFrame, n: int, seed: int = 42,
-                    start: dt.datetime | None = None, interval_seconds: float = 1.0) -> DataFrame:
+                    start: dt.datetime | None = None, interval_seconds: float = 1.0,
+                    partitions: int | None = None) -> DataFrame:
     """``n`` simulated orders, the i-th stamped ``start + i * interval``.
 
     The category is uniform over the catalog's categories, the product uniform
@@ -64,7 +65,7 @@ def generate_orders(spark: SparkSession, catalog: DataFrame, n: int, seed: int =
     sizes = bounded_broadcast(products.select("cat_idx", "n_products").distinct())
     n_cats = cats.select(F.count(F.lit(1))).scalar()
 
-    draws = spark.range(n).select(
+    draws = spark.range(0, n, 1, partitions).select(
         "id",
         F.floor(uniform(seed, "category") * n_cats).cast("int").alias("cat_idx"),
         uniform(seed, "product").alias("_u_product"),
