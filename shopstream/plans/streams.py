@@ -1,12 +1,12 @@
-"""Streaming jobs: live ingest and pipeline runs, and batch replays of the window stream.
-
-``bronze_ingest``, ``ingest_restart`` and ``order_stream_app`` run real
-Structured Streaming queries over the topic (a file-backed topic here, Kafka
-on a cluster) until they have caught up.  The window-stream jobs replay the
-topic batch by batch as one batch job (``shopstream.operators.replay``):
-the result of a watermarked stream depends on its trigger boundaries, which a
-backlog read offline cannot reproduce, so the replay derives them from the
-message times -- 10 s for the durable sinks, 15 s for the live preview.
+"""Streaming jobs over the order topic and the raw table.
+
+Every job here runs real Structured Streaming queries until they have caught
+up, then reads what they wrote.  The window table is written by the
+message-time sink (``shopstream.streaming.interval_sink``), so it equals what
+a live stream with 10-second triggers writes, even when a backlog is read in
+fewer, larger micro-batches.  Jobs whose output is per-batch bookkeeping of
+the window stream (late rows, watermark timeline, preview updates) come from
+the batch replay in ``shopstream.operators.replay``.
 """
 
 from __future__ import annotations
@@ -18,11 +18,13 @@ from pyspark.sql import functions as F
 
 from shopstream.operators import replay
 from shopstream.operators.codec import decode_all, decode_orders
+from shopstream.schemas import BRONZE_SCHEMA
 from shopstream.session import cut_lineage, use_utc, work_path
 from shopstream.sources.tables import load_named, table_path
 from shopstream.sources.topic import read_order_stream, stage_topic_files
+from shopstream.streaming.interval_sink import read_windows, start_interval_sink
 from shopstream.streaming.pipeline import PipelinePaths, await_all, start_pipeline
-from shopstream.streaming.sinks import write_bronze
+from shopstream.streaming.sinks import current_windows, write_bronze
 
 CATCH_UP = {"availableNow": True}
 
@@ -55,7 +57,7 @@ def _wait_for_commit(query, timeout_seconds: float = 600.0) -> None:
     raise TimeoutError("no micro-batch committed in time")
 
 
-def ingest_restart(spark: SparkSession, base_dir: str, files: int = 8,
+def ingest_restart(spark: SparkSession, base_dir: str, files: int = 4,
                    target: str | None = None) -> DataFrame:
     """Stop the raw-table ingest after a committed batch, restart it from its checkpoint.
 
@@ -92,16 +94,85 @@ def order_stream_app(spark: SparkSession, base_dir: str, preview: bool = False,
     """
     use_utc(spark)
     root = target or work_path(spark, "order_stream_app")
-    queries = start_pipeline(spark, root, source_format="parquet", source_path=_topic_glob(base_dir),
-                             preview=preview, trigger=CATCH_UP)
-    await_all(queries)
+    app = start_pipeline(spark, root, source_format="parquet", source_path=_topic_glob(base_dir),
+                         preview=preview, trigger=CATCH_UP)
+    await_all(app.queries)
+    app.close(spark)
     paths = PipelinePaths(root)
     bronze = spark.read.parquet(paths.bronze).agg(F.count(F.lit(1)).alias("rows"))
-    silver = spark.read.parquet(paths.silver).agg(F.count(F.lit(1)).alias("rows"))
+    silver = read_windows(spark, paths.silver).agg(F.count(F.lit(1)).alias("rows"))
     return bronze.select(F.lit("bronze").alias("table"), "rows").unionByName(
         silver.select(F.lit("silver").alias("table"), "rows"))
 
 
+def _window_stream(spark: SparkSession, messages: DataFrame, root: str, mode: str,
+                   trigger: dict | None = None):
+    query, sink = start_interval_sink(messages, f"{root}/table", f"{root}/checkpoint", f"{root}/state",
+                                      mode, trigger=trigger or CATCH_UP)
+    return query, sink
+
+
+def _topic_messages(spark: SparkSession, path: str, **options: str) -> DataFrame:
+    records = read_order_stream(spark, "parquet", path, **options)
+    return decode_all(records).withColumn("arrival", F.col("kafka_ingest_time"))
+
+
+def silver_stream(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Stream the topic into the window table (append, closed windows once) until caught up."""
+    use_utc(spark)
+    root = target or work_path(spark, "silver_stream")
+    query, sink = _window_stream(spark, _topic_messages(spark, _topic_glob(base_dir)), root, "append")
+    query.awaitTermination()
+    sink.close(spark)
+    return read_windows(spark, f"{root}/table")
+
+
+def silver_restart(spark: SparkSession, base_dir: str, files: int = 4, target: str | None = None) -> DataFrame:
+    """Stop the window stream after a committed batch and restart it from its checkpoint.
+
+    The topic is laid out as ``files`` files in message-time order and read one
+    file per micro-batch, so the first run stops part-way.  The checkpoint
+    restores the offsets, and the sink's state (running maxima and open
+    windows, keyed by batch id) restores the watermark and window state.
+    """
+    use_utc(spark)
+    root = target or work_path(spark, "silver_restart")
+    topic = f"{root}/topic"
+    stage_topic_files(load_named(spark, base_dir, "order_messages"), topic, files)
+    first, _ = _window_stream(spark, _topic_messages(spark, topic, maxFilesPerTrigger="1"), root, "append",
+                              {"processingTime": "1 second"})
+    try:
+        _wait_for_commit(first)
+    finally:
+        first.stop()
+    second, sink = _window_stream(spark, _topic_messages(spark, topic, maxFilesPerTrigger="1"), root, "append")
+    second.awaitTermination()
+    sink.close(spark)
+    return read_windows(spark, f"{root}/table")
+
+
+def silver_upsert(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Merge each batch's changed windows into the window table by (window_start, category)."""
+    use_utc(spark)
+    root = target or work_path(spark, "silver_upsert")
+    query, _ = _window_stream(spark, _topic_messages(spark, _topic_glob(base_dir)), root, "merge")
+    query.awaitTermination()
+    return current_windows(spark.read.parquet(f"{root}/table"))
+
+
+def silver_from_bronze_stream(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Stream the raw table (by ingest time) into the window table, closed windows appended once."""
+    use_utc(spark)
+    root = target or work_path(spark, "silver_from_bronze")
+    path = table_path(base_dir, "bronze_orders")
+    rows = spark.readStream.schema(BRONZE_SCHEMA).parquet(path[:-1] + "[" + path[-1] + "]")
+    messages = rows.withColumn("arrival", F.col("kafka_ingest_time")).withColumn("is_row", F.lit(True))
+    query, sink = _window_stream(spark, messages, root, "append")
+    query.awaitTermination()
+    sink.close(spark)
+    return read_windows(spark, f"{root}/table")
+
+
 # --------------------------------------------------------------------------- replays
 
 def _topic_replay(spark: SparkSession, base_dir: str, interval_micros: int):
@@ -121,36 +192,6 @@ def _topic_replay(spark: SparkSession, base_dir: str, interval_micros: int):
     return plan, replay.mark_late(rows, plan, interval_micros)
 
 
-def _bronze_replay(spark: SparkSession, base_dir: str, interval_micros: int):
-    """Batch plan and tagged rows of the raw table replayed by ingest time."""
-    use_utc(spark)
-    bronze = load_named(spark, base_dir, "bronze_orders").withColumn("arrival", F.col("kafka_ingest_time"))
-    arrivals = bronze.select("arrival", F.lit(True).alias("is_row"), "event_time")
-    plan = cut_lineage(replay.batch_plan(arrivals, interval_micros))
-    return plan, replay.mark_late(bronze, plan, interval_micros)
-
-
-def silver_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Window rows the 10 s append stream has written once caught up."""
-    _, tagged = _topic_replay(spark, base_dir, replay.SINK_INTERVAL_MICROS)
-    return replay.appended_windows(tagged)
-
-
-def silver_restart(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Window table after a stop and restart from the checkpoint.
-
-    The checkpoint restores offsets, watermark and open window state, so the
-    table equals one uninterrupted run: the same rows as :func:`silver_stream`.
-    """
-    return silver_stream(spark, base_dir)
-
-
-def silver_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Window table kept current by merging each 10 s batch's changed windows."""
-    _, tagged = _topic_replay(spark, base_dir, replay.SINK_INTERVAL_MICROS)
-    return replay.updated_windows(tagged)
-
-
 def live_window_preview(spark: SparkSession, base_dir: str) -> DataFrame:
     """Final state printed by the 15 s update-mode preview."""
     _, tagged = _topic_replay(spark, base_dir, replay.PREVIEW_INTERVAL_MICROS)
@@ -182,7 +223,3 @@ def watermark_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
     return replay.watermark_timeline(tagged, plan)
 
 
-def silver_from_bronze_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Closed windows of a 10 s append stream reading the raw table by ingest time."""
-    _, tagged = _bronze_replay(spark, base_dir, replay.SINK_INTERVAL_MICROS)
-    return replay.appended_windows(tagged)

@@ -1,0 +1,190 @@
+"""A window sink whose output follows message time, whatever the trigger.
+
+Spark's watermarked aggregation decides lateness per micro-batch, so its output
+depends on when triggers fire: a backlog read in one large batch drops nothing
+that a live 10-second stream would have dropped.  This sink instead applies the
+live stream's rules to the message-time intervals *inside* each micro-batch
+(``shopstream.operators.replay``), carrying between micro-batches the last
+three intervals' running maxima and the partial totals of windows still open.
+A live run, a catch-up run and a run restarted from its checkpoint therefore
+write the same window table.
+
+Writes are keyed by the micro-batch id: a batch that is re-run after a failure
+overwrites its own output and state instead of adding to them, so with the
+query checkpoint the table is written exactly once.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shopstream.operators import replay
+from shopstream.operators.windows import WATERMARK_MICROS
+from shopstream.schemas import SILVER_COLUMNS
+
+CARRIED_BATCHES = 3
+PARTIAL_COLUMNS = ("window_start", "window_end", "category", "_sum", "_n", "_n_amount", "_max", "_units")
+MARKS_SCHEMA = "batch_start timestamp, batch long, g timestamp"
+OPEN_SCHEMA = ("window_start timestamp, window_end timestamp, category string, _sum double, _n long, "
+               "_n_amount long, _max double, _units long")
+
+
+def _partials(counted: DataFrame) -> DataFrame:
+    return counted.groupBy("window_start", "window_end", "category").agg(
+        F.sum("amount").alias("_sum"),
+        F.count(F.lit(1)).alias("_n"),
+        F.count("amount").alias("_n_amount"),
+        F.max("amount").alias("_max"),
+        F.sum("quantity").cast("long").alias("_units"),
+    )
+
+
+def _combine(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("window_start", "window_end", "category").agg(
+        F.sum("_sum").alias("_sum"),
+        F.sum("_n").cast("long").alias("_n"),
+        F.sum("_n_amount").cast("long").alias("_n_amount"),
+        F.max("_max").alias("_max"),
+        F.sum("_units").cast("long").alias("_units"),
+    )
+
+
+def _measures(partials: DataFrame) -> DataFrame:
+    return partials.select(
+        "window_start", "window_end", "category",
+        F.col("_sum").alias("total_revenue"),
+        F.col("_n").alias("order_count"),
+        F.when(F.col("_n_amount") > 0, F.col("_sum") / F.col("_n_amount")).alias("avg_order_value"),
+        F.col("_max").alias("max_order_value"),
+        F.col("_units").alias("total_units_sold"),
+    )
+
+
+class IntervalWindowSink:
+    """``foreachBatch`` sink writing one-minute category windows by message-time batches.
+
+    The input stream carries every message as ``decode_all`` gives it (order
+    fields, ``event_time``, ``is_row``) plus ``arrival``.  ``mode="append"``
+    writes each window once, when the watermark of its interval closes it;
+    ``mode="merge"`` writes the changed windows' running totals every batch
+    (read them with :func:`shopstream.streaming.sinks.current_windows`).
+    """
+
+    def __init__(self, table: str, state: str, mode: str = "append",
+                 interval_micros: int = replay.SINK_INTERVAL_MICROS, delay_micros: int = WATERMARK_MICROS):
+        if mode not in ("append", "merge"):
+            raise ValueError("mode must be 'append' or 'merge'")
+        self.table, self.state, self.mode = table.rstrip("/"), state.rstrip("/"), mode
+        self.interval_micros, self.delay_micros = interval_micros, delay_micros
+
+    # ------------------------------------------------------------------ state
+    def _last_epoch(self, spark: SparkSession, before: int) -> int | None:
+        try:
+            marks = spark.read.parquet(f"{self.state}/marks")
+        except AnalysisException as exc:
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
+        return marks.filter(F.col("epoch") < before).agg(F.max("epoch")).first()[0]
+
+    def _load(self, spark: SparkSession, part: str, schema: str, epoch: int | None) -> DataFrame:
+        if epoch is None:
+            return spark.createDataFrame([], schema)
+        return spark.read.parquet(f"{self.state}/{part}/epoch={epoch}")
+
+    def _save(self, df: DataFrame, part: str, epoch: int) -> None:
+        df.write.mode("overwrite").parquet(f"{self.state}/{part}/epoch={epoch}")
+
+    # ------------------------------------------------------------------ batches
+    def __call__(self, batch: DataFrame, epoch: int) -> None:
+        spark = batch.sparkSession
+        prev = self._last_epoch(spark, epoch)
+        marks = self._load(spark, "marks", MARKS_SCHEMA, prev)
+        open_windows = self._load(spark, "open", OPEN_SCHEMA, prev)
+
+        carried = marks.select(F.col("batch_start").alias("arrival"), F.lit(False).alias("is_row"),
+                               F.col("g").alias("event_time"))
+        latest = marks.agg(F.max("batch_start"), F.min("batch")).first()
+        source = batch.persist()
+        batch = source
+        if latest[0] is not None:
+            # A record stamped before the last interval already processed joins that interval,
+            # as it would join the current batch of a live stream.
+            batch = batch.withColumn("arrival", F.greatest(F.col("arrival"), F.lit(latest[0])))
+        offset = (latest[1] - 1) if latest[1] is not None else 0
+        arrivals = batch.select("arrival", "is_row", "event_time").unionByName(carried)
+        plan = replay.batch_plan(arrivals, self.interval_micros)
+        plan = plan.withColumn("batch", F.col("batch") + F.lit(offset)).persist()
+        fresh = merged = None
+        try:
+            tagged = replay.mark_late(batch.filter(F.col("is_row")), plan, self.interval_micros,
+                                      self.delay_micros)
+            fresh = _partials(replay.counted_rows(tagged)).persist()
+            last = plan.agg(F.max_by(F.struct("g_prev1", "g"), "batch").alias("m")).first()["m"]
+            merged = _combine(fresh.unionByName(open_windows.select(*PARTIAL_COLUMNS))).persist()
+            if self.mode == "append":
+                closes = self._closes(None if last is None else last["g_prev1"])
+                _measures(merged.filter(closes)).write.mode("overwrite").parquet(f"{self.table}/epoch={epoch}")
+                still_open = merged.filter(~closes)
+            else:
+                touched = fresh.select(F.col("window_start").alias("_ws"), F.col("category").alias("_c"))
+                changed = merged.join(
+                    touched,
+                    (F.col("window_start") == F.col("_ws")) & F.col("category").eqNullSafe(F.col("_c")),
+                    "left_semi",
+                )
+                _measures(changed).withColumn("batch_id", F.lit(epoch).cast("long")).write.mode(
+                    "overwrite").parquet(f"{self.table}/epoch={epoch}")
+                still_open = merged
+            self._save(still_open.select(*PARTIAL_COLUMNS), "open", epoch)
+            newest = plan.orderBy(F.col("batch").desc()).limit(CARRIED_BATCHES)
+            self._save(newest.select("batch_start", "batch", "g"), "marks", epoch)
+        finally:
+            for df in (plan, source, fresh, merged):
+                if df is not None:
+                    df.unpersist()
+
+    def _closes(self, running_max):
+        """Windows ending at or before ``running_max - delay`` (none while it is undefined)."""
+        if running_max is None:
+            return F.lit(False)
+        cutoff = F.timestamp_micros(F.unix_micros(F.lit(running_max)) - F.lit(self.delay_micros))
+        return F.coalesce(F.col("window_end") <= cutoff, F.lit(False))
+
+    def close(self, spark: SparkSession) -> None:
+        """After the last batch: emit the windows the final watermark G(last) - delay closes."""
+        if self.mode != "append":
+            return
+        prev = self._last_epoch(spark, 1 << 62)
+        if prev is None:
+            return
+        marks = self._load(spark, "marks", MARKS_SCHEMA, prev)
+        g_last = marks.agg(F.max_by("g", "batch")).first()[0]
+        open_windows = self._load(spark, "open", OPEN_SCHEMA, prev)
+        closes = self._closes(g_last)
+        epoch = prev + 1
+        _measures(open_windows.filter(closes)).write.mode("overwrite").parquet(f"{self.table}/epoch={epoch}")
+        self._save(open_windows.filter(~closes).select(*PARTIAL_COLUMNS), "open", epoch)
+        self._save(marks, "marks", epoch)
+
+
+def read_windows(spark: SparkSession, table: str) -> DataFrame:
+    """The window table an :class:`IntervalWindowSink` in append mode wrote."""
+    return spark.read.parquet(table).select(*SILVER_COLUMNS)
+
+
+def start_interval_sink(messages: DataFrame, table: str, checkpoint: str, state: str, mode: str = "append",
+                        interval_micros: int = replay.SINK_INTERVAL_MICROS, trigger: dict | None = None,
+                        name: str | None = "silver"):
+    """Start a stream of decoded messages (``decode_all`` plus ``arrival``) into an interval sink.
+
+    Returns ``(query, sink)``; call ``sink.close(spark)`` once a catch-up run has ended.
+    """
+    sink = IntervalWindowSink(table, state, mode, interval_micros)
+    writer = messages.writeStream.option("checkpointLocation", checkpoint)
+    writer = writer.trigger(**(trigger or {"processingTime": "10 seconds"}))
+    if name:
+        writer = writer.queryName(name)
+    return writer.foreachBatch(sink).start(), sink

@@ -5,10 +5,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shopstream.operators.codec import decode_orders
+from shopstream.operators.codec import decode_all, decode_orders
 from shopstream.sources.topic import read_order_stream
+from shopstream.streaming.interval_sink import start_interval_sink
 from shopstream.streaming.sinks import (
     preview_windows, silver_windows_stream, write_bronze, write_silver,
 )
@@ -37,28 +39,50 @@ class PipelinePaths:
         return f"{self.base_dir}/checkpoints/aggregated"
 
 
+@dataclass
+class Pipeline:
+    """The running queries of the application, and the window sink to close after a catch-up run."""
+
+    queries: list
+    window_sink: object | None = None
+
+    def close(self, spark: SparkSession) -> None:
+        if self.window_sink is not None:
+            self.window_sink.close(spark)
+
+
 def start_pipeline(spark: SparkSession, base_dir: str, source_format: str = "kafka",
                    source_path: str | None = None, preview: bool = False, fmt: str = "parquet",
-                   trigger: dict | None = None, source_options: dict | None = None) -> list[StreamingQuery]:
+                   trigger: dict | None = None, source_options: dict | None = None,
+                   window_sink: str = "message_time") -> Pipeline:
     """Start the raw and window sinks (each reads the topic itself, with its own checkpoint).
 
-    ``trigger`` overrides the 10 s / 15 s processing-time triggers (e.g.
-    ``{"availableNow": True}`` to catch up and stop).  The live preview is
-    off by default.
+    ``window_sink="message_time"`` batches the window table by 10-second
+    intervals of message time whatever the trigger (same table live, caught
+    up or restarted); ``"watermark"`` uses Spark's watermarked aggregation in
+    append mode.  ``trigger`` overrides the 10 s / 15 s processing-time
+    triggers (e.g. ``{"availableNow": True}`` to catch up and stop).  The live
+    preview is off by default.
     """
     paths = PipelinePaths(base_dir.rstrip("/"))
     options = source_options or {}
 
-    def orders() -> DataFrame:
-        return decode_orders(read_order_stream(spark, source_format, source_path, **options))
-
-    queries = [
-        write_bronze(orders(), paths.bronze, paths.bronze_checkpoint, fmt, trigger),
-        write_silver(silver_windows_stream(orders()), paths.silver, paths.silver_checkpoint, fmt, trigger),
-    ]
+    def records() -> DataFrame:
+        return read_order_stream(spark, source_format, source_path, **options)
+
+    queries = [write_bronze(decode_orders(records()), paths.bronze, paths.bronze_checkpoint, fmt, trigger)]
+    sink = None
+    if window_sink == "message_time":
+        messages = decode_all(records()).withColumn("arrival", F.col("kafka_ingest_time"))
+        query, sink = start_interval_sink(messages, paths.silver, paths.silver_checkpoint,
+                                          f"{paths.base_dir}/state/aggregated", trigger=trigger)
+        queries.append(query)
+    else:
+        queries.append(write_silver(silver_windows_stream(decode_orders(records())), paths.silver,
+                                    paths.silver_checkpoint, fmt, trigger))
     if preview:
-        queries.append(preview_windows(silver_windows_stream(orders()), trigger=trigger))
-    return queries
+        queries.append(preview_windows(silver_windows_stream(decode_orders(records())), trigger=trigger))
+    return Pipeline(queries, sink)
 
 
 def run_until_any_stops(spark: SparkSession, queries: list[StreamingQuery],

@@ -64,3 +64,12 @@ def test_merge_sink_keeps_latest_window_state(spark, tmp_path):
            for r in current_windows(spark.read.parquet(str(tmp_path / "silver"))).collect()}
     # f (batch 5) is late: its window ended before G(3) - 2 minutes.
     assert got == {("10:00", 2, 5.0), ("10:03", 2, 10.0), ("10:06", 1, 16.0)}
+
+
+def test_window_restart_equals_one_run(spark, data_dir, tmp_path):
+    base = f"{data_dir}/odd"
+    once = streams.silver_stream(spark, base, str(tmp_path / "once"))
+    restarted = streams.silver_restart(spark, base, files=3, target=str(tmp_path / "restart"))
+    assert_same_rows(spark_rows(restarted), spark_rows(once))
+    plan, tagged = streams._topic_replay(spark, base, replay.SINK_INTERVAL_MICROS)
+    assert_same_rows(spark_rows(once), spark_rows(replay.appended_windows(tagged)))
