@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.functions.codec import decode_payload, encode_key, encode_payload, payload_fields
-from shopstream.functions.timeparse import parse_event_time
+from shopstream.functions.timeparse import parse_event_time, utc_hour
 from shopstream.schemas import ORDER_FIELDS
 
 
@@ -107,3 +107,11 @@ def encode_orders(orders: DataFrame) -> DataFrame:
         encode_key(F.col("order_id")).alias("key"),
         encode_payload(*[F.col(f) for f in ORDER_FIELDS]).alias("value"),
     )
+
+
+def quarantine_summary(records: DataFrame) -> DataFrame:
+    """Rejected messages per UTC hour of message time, topic partition and reason."""
+    rejected = records.select(
+        utc_hour(F.col("timestamp")).alias("hour"), "partition", reject_reason().alias("reason")
+    ).filter(F.col("reason").isNotNull())
+    return rejected.groupBy("hour", "partition", "reason").agg(F.count(F.lit(1)).alias("messages"))

@@ -90,3 +90,29 @@ def catalog_validation(orders: DataFrame, catalog: DataFrame) -> DataFrame:
         joined.select("order_id", "product", "category", "amount", reason.alias("reason"))
         .filter(F.col("reason").isNotNull())
     )
+
+
+def product_revenue(orders: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Orders, units and revenue per product text, beside its catalog category.
+
+    Revenue skips NaN and null amounts; ``in_catalog`` tells whether the product
+    is listed.  Rows are aggregated per product first (map-side), so the
+    catalog lookup joins one row per product.
+    """
+    amount = F.when(~F.isnan("amount"), F.col("amount"))
+    per_product = (
+        orders.filter(F.col("product").isNotNull())
+        .groupBy("product")
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.sum("quantity").cast("long").alias("units"),
+            F.coalesce(F.sum(amount), F.lit(0.0)).alias("revenue"),
+            F.count_distinct("category").alias("categories_sent"),
+        )
+    )
+    cat = catalog.select(F.col("product").alias("_product"), F.col("category").alias("catalog_category"))
+    joined = per_product.join(bounded_broadcast(cat), per_product["product"] == cat["_product"], "left")
+    return joined.select(
+        "product", "catalog_category", F.col("_product").isNotNull().alias("in_catalog"),
+        "orders", "units", "revenue", "categories_sent",
+    )

@@ -186,3 +186,19 @@ def event_time_failures(orders: DataFrame) -> DataFrame:
         .groupBy("timestamp")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
+
+
+def hourly_revenue(orders: DataFrame) -> DataFrame:
+    """Orders, revenue (NaN and null amounts skipped) and units per UTC event hour and category.
+
+    Rows without event time are left out; a null category is its own group.
+    """
+    return (
+        orders.filter(F.col("event_time").isNotNull())
+        .groupBy(utc_hour(F.col("event_time")).alias("hour"), "category")
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.coalesce(F.sum(counting_amount(F.col("amount"))), F.lit(0.0)).alias("revenue"),
+            F.sum("quantity").cast("long").alias("units"),
+        )
+    )

@@ -191,3 +191,13 @@ def load_or_empty(spark: SparkSession, base_dir: str) -> DataFrame:
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+def hourly_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders, revenue and units per UTC event hour and category."""
+    return reports.hourly_revenue(_bronze(spark, base_dir))
+
+
+def product_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders, units and revenue per product beside its catalog category."""
+    return quality.product_revenue(_bronze(spark, base_dir), load_named(spark, base_dir, "product_catalog"))

@@ -105,3 +105,14 @@ def test_encode_writes_nulls(spark):
     text = encode_orders(row).select(F.col("value").cast("string")).first()[0]
     for f in ORDER_FIELDS[1:]:
         assert f'"{f}":null' in text
+
+
+def test_quarantine_summary_counts_rejects(messages):
+    from shopstream.operators.codec import quarantine_summary
+
+    got = {r.reason: r.messages for r in quarantine_summary(messages).collect()}
+    want = {}
+    for _, _, reason in PAYLOADS:
+        if reason:
+            want[reason] = want.get(reason, 0) + 1
+    assert got == want
