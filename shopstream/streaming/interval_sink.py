@@ -124,10 +124,9 @@ class IntervalWindowSink:
             fresh = _partials(replay.counted_rows(tagged)).persist()
             last = plan.agg(F.max_by(F.struct("g_prev1", "g"), "batch").alias("m")).first()["m"]
             merged = _combine(fresh.unionByName(open_windows.select(*PARTIAL_COLUMNS))).persist()
+            closes = self._closes(None if last is None else last["g_prev1"])
             if self.mode == "append":
-                closes = self._closes(None if last is None else last["g_prev1"])
                 _measures(merged.filter(closes)).write.mode("overwrite").parquet(f"{self.table}/epoch={epoch}")
-                still_open = merged.filter(~closes)
             else:
                 touched = fresh.select(F.col("window_start").alias("_ws"), F.col("category").alias("_c"))
                 changed = merged.join(
@@ -137,7 +136,8 @@ class IntervalWindowSink:
                 )
                 _measures(changed).withColumn("batch_id", F.lit(epoch).cast("long")).write.mode(
                     "overwrite").parquet(f"{self.table}/epoch={epoch}")
-                still_open = merged
+            # A closed window takes no more rows (they would be late), so it leaves the state.
+            still_open = merged.filter(~closes)
             self._save(still_open.select(*PARTIAL_COLUMNS), "open", epoch)
             newest = plan.orderBy(F.col("batch").desc()).limit(CARRIED_BATCHES)
             self._save(newest.select("batch_start", "batch", "g"), "marks", epoch)
