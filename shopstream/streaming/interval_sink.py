@@ -177,7 +177,7 @@ def read_windows(spark: SparkSession, table: str) -> DataFrame:
 
 def start_interval_sink(messages: DataFrame, table: str, checkpoint: str, state: str, mode: str = "append",
                         interval_micros: int = replay.SINK_INTERVAL_MICROS, trigger: dict | None = None,
-                        name: str | None = "silver"):
+                        name: str | None = None):
     """Start a stream of decoded messages (``decode_all`` plus ``arrival``) into an interval sink.
 
     Returns ``(query, sink)``; call ``sink.close(spark)`` once a catch-up run has ended.

@@ -116,3 +116,11 @@ def test_quarantine_summary_counts_rejects(messages):
         if reason:
             want[reason] = want.get(reason, 0) + 1
     assert got == want
+
+
+def test_event_time_parsing_matches_stored_times(spark, data_dir):
+    from shopstream.functions.timeparse import parse_event_time
+
+    bronze = load_named(spark, f"{data_dir}/sf0.01", "bronze_orders")
+    differs = bronze.filter(~parse_event_time(F.col("timestamp")).eqNullSafe(F.col("event_time")))
+    assert differs.count() == 0
