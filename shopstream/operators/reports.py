@@ -202,3 +202,23 @@ def hourly_revenue(orders: DataFrame) -> DataFrame:
             F.sum("quantity").cast("long").alias("units"),
         )
     )
+
+
+def category_mix_shift(orders: DataFrame) -> DataFrame:
+    """Each category's share of daily revenue and its change from the previous day it sold.
+
+    Per UTC event day and category: revenue (NaN and null amounts skipped) and
+    its share of the day's revenue; ``share_change`` is the share minus the
+    category's share on its previous day with sales (null on its first day).
+    The shares and the lag are windows over the aggregated (day, category)
+    rows, never over raw rows.
+    """
+    daily = (
+        orders.filter(F.col("event_time").isNotNull() & F.col("category").isNotNull())
+        .groupBy(utc_day(F.col("event_time")).alias("day"), "category")
+        .agg(F.coalesce(F.sum(counting_amount(F.col("amount"))), F.lit(0.0)).alias("revenue"))
+    )
+    day_total = F.sum("revenue").over(Window.partitionBy("day"))
+    shares = daily.withColumn("share", F.when(day_total != 0, F.col("revenue") / day_total))
+    previous = F.lag("share").over(Window.partitionBy("category").orderBy("day"))
+    return shares.withColumn("share_change", F.col("share") - previous)

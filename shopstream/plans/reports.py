@@ -201,3 +201,8 @@ def hourly_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
 def product_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     """Orders, units and revenue per product beside its catalog category."""
     return quality.product_revenue(_bronze(spark, base_dir), load_named(spark, base_dir, "product_catalog"))
+
+
+def category_mix_shift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily revenue share per category and its day-over-day change."""
+    return reports.category_mix_shift(_bronze(spark, base_dir))

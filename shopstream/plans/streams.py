@@ -223,3 +223,9 @@ def watermark_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
     return replay.watermark_timeline(tagged, plan)
 
 
+
+
+def late_share_by_partition(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of order rows the 10 s window stream drops as late, per topic partition and hour."""
+    _, tagged = _topic_replay(spark, base_dir, replay.SINK_INTERVAL_MICROS)
+    return replay.late_share_by_partition(tagged)

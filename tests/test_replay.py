@@ -140,3 +140,15 @@ def test_real_stream_agrees_with_replay(spark, tmp_path):
     q.awaitTermination()
     got = {(r.window_start.strftime("%H:%M"), r.order_count) for r in spark.read.parquet(str(out)).collect()}
     assert got == {("10:00", 4), ("10:01", 2), ("10:02", 1), ("10:03", 1)}
+
+
+def test_late_share_matches_model(spark, data_dir, model10):
+    got = {(r.partition, r.hour.replace(tzinfo=None)): (r.rows, r.late_rows)
+           for r in streams.late_share_by_partition(spark, f"{data_dir}/sf0.01").collect()}
+    want = {}
+    for r in model10["late"]:
+        key = (r["partition"], r["arrival"].replace(minute=0, second=0, microsecond=0))
+        want[key] = want.get(key, 0) + 1
+    assert sum(late for _, late in got.values()) == len(model10["late"])
+    for key, late in want.items():
+        assert got[key][1] == late
