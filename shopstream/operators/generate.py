@@ -41,20 +41,8 @@ def uuid4_text(seed: int, name: str) -> Column:
     )
 
 
-def generate_orders(spark: SparkSession, catalog: DataFrame, n: int, seed: int = 42,
-                    start: dt.datetime | None = None, interval_seconds: float = 1.0,
-                    partitions: int | None = None) -> DataFrame:
-    """``n`` simulated orders, the i-th stamped ``start + i * interval``.
-
-    The category is uniform over the catalog's categories, the product uniform
-    within it, the amount uniform in the product's range (2 decimals), the
-    quantity uniform in 1..5 and the status uniform over the three statuses.
-    """
-    start = start or dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
-    if start.tzinfo is None:
-        start = start.replace(tzinfo=dt.timezone.utc)
-    start_micros = int(start.timestamp()) * MICROS_PER_SECOND + start.microsecond
-
+def _indexed_catalog(catalog: DataFrame):
+    """Catalog rows numbered by category and by product within it, and the category count."""
     cats = catalog.select("category").distinct()
     cats = cats.select("category", (F.row_number().over(Window.orderBy("category")) - 1).alias("cat_idx"))
     products = catalog.join(cats, "category").select(
@@ -62,10 +50,18 @@ def generate_orders(spark: SparkSession, catalog: DataFrame, n: int, seed: int =
         (F.row_number().over(Window.partitionBy("cat_idx").orderBy("product")) - 1).alias("prod_idx"),
         F.count(F.lit(1)).over(Window.partitionBy("cat_idx")).alias("n_products"),
     )
-    sizes = bounded_broadcast(products.select("cat_idx", "n_products").distinct())
-    n_cats = cats.select(F.count(F.lit(1))).scalar()
+    return products, cats.count()
 
-    draws = spark.range(0, n, 1, partitions).select(
+
+def draw_orders(ids: DataFrame, catalog: DataFrame, seed: int, stamp: Column) -> DataFrame:
+    """Orders drawn for each row of ``ids`` (an ``id`` column), stamped ``stamp`` (a timestamp).
+
+    Works on batch and streaming ``ids`` alike; the catalog is a static table,
+    indexed on the driver side only by its category count (one number).
+    """
+    products, n_cats = _indexed_catalog(catalog)
+    sizes = bounded_broadcast(products.select("cat_idx", "n_products").distinct())
+    draws = ids.select(
         "id",
         F.floor(uniform(seed, "category") * n_cats).cast("int").alias("cat_idx"),
         uniform(seed, "product").alias("_u_product"),
@@ -75,9 +71,7 @@ def generate_orders(spark: SparkSession, catalog: DataFrame, n: int, seed: int =
                      (F.floor(uniform(seed, "status") * len(ORDER_STATUSES)) + 1).cast("int")).alias("status"),
         uuid4_text(seed, "order").alias("order_id"),
         uuid4_text(seed, "user").alias("user_id"),
-        iso_utc_text(F.timestamp_micros(
-            F.lit(start_micros) + F.col("id") * F.lit(int(interval_seconds * MICROS_PER_SECOND))
-        )).alias("timestamp"),
+        iso_utc_text(stamp).alias("timestamp"),
     )
     with_size = draws.join(sizes, "cat_idx").withColumn(
         "prod_idx", F.floor(F.col("_u_product") * F.col("n_products")).cast("int")
@@ -88,3 +82,32 @@ def generate_orders(spark: SparkSession, catalog: DataFrame, n: int, seed: int =
         "order_id", "user_id", "product", "category", amount.alias("amount"), "quantity", "status",
         "timestamp",
     )
+
+
+def generate_orders(spark: SparkSession, catalog: DataFrame, n: int, seed: int = 42,
+                    start: dt.datetime | None = None, interval_seconds: float = 1.0,
+                    partitions: int | None = None) -> DataFrame:
+    """``n`` simulated orders, the i-th stamped ``start + i * interval``.
+
+    The category is uniform over the catalog's categories, the product uniform
+    within it, the amount uniform in the product's range (2 decimals), the
+    quantity uniform in 1..5 and the status uniform over the three statuses.
+    """
+    start = start or dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    if start.tzinfo is None:
+        start = start.replace(tzinfo=dt.timezone.utc)
+    start_micros = int(start.timestamp()) * MICROS_PER_SECOND + start.microsecond
+    step = int(interval_seconds * MICROS_PER_SECOND)
+    stamp = F.timestamp_micros(F.lit(start_micros) + F.col("id") * F.lit(step))
+    return draw_orders(spark.range(0, n, 1, partitions), catalog, seed, stamp)
+
+
+def order_stream(spark: SparkSession, catalog: DataFrame, seed: int = 42,
+                 rows_per_second: int = 1) -> DataFrame:
+    """An endless stream of simulated orders at ``rows_per_second``, stamped when made.
+
+    Built on the ``rate`` source; publish it with
+    :func:`shopstream.sources.topic.publish_stream`.
+    """
+    ticks = spark.readStream.format("rate").option("rowsPerSecond", str(rows_per_second)).load()
+    return draw_orders(ticks.select(F.col("value").alias("id"), "timestamp"), catalog, seed, F.col("timestamp"))

@@ -59,3 +59,19 @@ def test_generated_orders_publish_and_decode(spark, data_dir, tmp_path):
     assert records.filter(F.col("topic") != "orders").count() == 0
     back = decode_orders(records).drop("kafka_ingest_time", "event_time")
     assert spark_rows(back) == spark_rows(orders)
+
+
+def test_order_stream_publishes(spark, data_dir, tmp_path):
+    from shopstream.operators.generate import order_stream
+    from shopstream.sources.topic import publish_stream, read_topic
+
+    catalog = load_named(spark, f"{data_dir}/sf0.001", "product_catalog")
+    q = publish_stream(order_stream(spark, catalog, rows_per_second=50), str(tmp_path / "ckpt"), fmt="parquet",
+                       path=str(tmp_path / "topic"), trigger={"processingTime": "1 second"})
+    try:
+        q.awaitTermination(8)
+    finally:
+        q.stop()
+    records = read_topic(spark, str(tmp_path / "topic"))
+    assert records.count() > 0
+    assert records.filter(F.col("key").isNull() | F.col("timestamp").isNull()).count() == 0
