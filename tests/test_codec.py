@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shopstream.operators.codec import decode_orders, decode_rejects, encode_orders, schema_drift_fields
 from shopstream.schemas import BRONZE_COLUMNS, ORDER_FIELDS, TOPIC_SCHEMA
 from shopstream.sources.tables import load_named
-from tests.frames import assert_same_rows, spark_rows
+from tests.frames import _rows, assert_same_rows, spark_rows
 
 # Made-up payloads, several deliberately malformed, with the expected decoding.
 PAYLOADS = [
@@ -124,3 +124,65 @@ def test_event_time_parsing_matches_stored_times(spark, data_dir):
     bronze = load_named(spark, f"{data_dir}/sf0.01", "bronze_orders")
     differs = bronze.filter(~parse_event_time(F.col("timestamp")).eqNullSafe(F.col("event_time")))
     assert differs.count() == 0
+
+
+def _python_decode(value):
+    """Brute-force decoding with the standard library, for comparison."""
+    import json
+    import re
+
+    if value is None or len(value) == 0:
+        return "empty", None
+    try:
+        obj = json.loads(bytes(value).decode("utf-8", "replace"))
+    except ValueError:
+        return "not_object", None
+    if not isinstance(obj, dict):
+        return "not_object", None
+    if obj.get("order_id") is None:
+        return "no_order_id", None
+
+    def text(x):
+        if x is None or isinstance(x, str):
+            return x
+        return json.dumps(x)
+
+    amount = obj.get("amount")
+    if isinstance(amount, bool) or not isinstance(amount, (int, float)):
+        amount = float("nan") if amount == "NaN" else None
+    else:
+        amount = float(amount)
+    qty = obj.get("quantity")
+    if isinstance(qty, bool) or not isinstance(qty, int) or not -(2 ** 31) <= qty < 2 ** 31:
+        qty = None
+    ts = text(obj.get("timestamp"))
+    event = None
+    pattern = (r"[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?")
+    if ts is not None and re.fullmatch(pattern, ts):
+        try:
+            parsed = dt.datetime.fromisoformat(ts.replace("Z", "+00:00"))
+            if parsed.tzinfo is None:
+                parsed = parsed.replace(tzinfo=dt.timezone.utc)
+            event = parsed.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        except ValueError:
+            event = None
+    fields = [text(obj.get(f)) for f in ("order_id", "user_id", "product", "category")]
+    return None, tuple(fields + [amount, qty, text(obj.get("status")), ts, event])
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_decoding_matches_standard_library(spark, data_dir, folder):
+    msgs = load_named(spark, f"{data_dir}/{folder}", "order_messages")
+    want_rows, want_reasons = [], {}
+    for r in msgs.select("partition", "offset", "value").collect():
+        reason, row = _python_decode(r.value)
+        if reason:
+            want_reasons[(r.partition, r.offset)] = want_reasons.get((r.partition, r.offset), []) + [reason]
+        else:
+            want_rows.append(row)
+    got = decode_orders(msgs).select(*ORDER_FIELDS, "event_time")
+    assert_same_rows(spark_rows(got), _rows(want_rows))
+    got_reasons = {}
+    for r in decode_rejects(msgs).collect():
+        got_reasons[(r.partition, r.offset)] = got_reasons.get((r.partition, r.offset), []) + [r.reason]
+    assert got_reasons == want_reasons
