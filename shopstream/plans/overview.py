@@ -69,3 +69,23 @@ def dashboard_panels(spark: SparkSession, base_dir: str, recent: int = 20) -> di
 def dashboard_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """One dashboard refresh: every panel recomputed; returns rows per panel."""
     return _stack([_panel(name, df) for name, df in dashboard_panels(spark, base_dir).items()])
+
+
+def refresh_dashboard(spark: SparkSession, base_dir: str, on_refresh, every_seconds: float = 5.0,
+                      rounds: int | None = None, recent: int = 20) -> None:
+    """Recompute the dashboard panels every ``every_seconds`` and hand them to ``on_refresh``.
+
+    ``on_refresh`` receives the dict of panel DataFrames (it decides what to
+    show or collect).  Runs ``rounds`` times, or until interrupted.
+    """
+    import time
+
+    done = 0
+    try:
+        while rounds is None or done < rounds:
+            on_refresh(dashboard_panels(spark, base_dir, recent))
+            done += 1
+            if rounds is None or done < rounds:
+                time.sleep(every_seconds)
+    except KeyboardInterrupt:
+        return

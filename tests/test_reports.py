@@ -159,3 +159,12 @@ def test_plans_stay_in_the_jvm_and_use_top_k(spark, data_dir):
         assert "TakeOrderedAndProject" in text
     text = plan_text(plans.revenue_by_category(spark, base))
     assert "ReadSchema: struct<category:string,amount:double>" in text
+
+
+def test_dashboard_refresh_rounds(spark, data_dir):
+    from shopstream.plans.overview import refresh_dashboard
+
+    seen = []
+    refresh_dashboard(spark, f"{data_dir}/sf0.001", lambda panels: seen.append(panels["kpis"].first()),
+                      every_seconds=0.1, rounds=2)
+    assert len(seen) == 2 and seen[0] == seen[1]
