@@ -41,7 +41,7 @@ def windowed_revenue(orders: DataFrame, duration: str = WINDOW_DURATION,
                      watermark: str | None = None) -> DataFrame:
     """Revenue per category in epoch-aligned tumbling event-time windows.
 
-    On a stream, pass ``watermark`` (the reference setting is 2 minutes):
+    On a stream, pass ``watermark`` (the pipeline uses 2 minutes):
     state is kept until the watermark passes a window's end, rows for closed
     windows are dropped, and append mode emits each window once.  In batch
     every row with an event time counts.  A null category is its own group;
