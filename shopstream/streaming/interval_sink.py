@@ -81,6 +81,13 @@ class IntervalWindowSink:
 
     # ------------------------------------------------------------------ state
     def _last_epoch(self, spark: SparkSession, before: int) -> int | None:
+        """The newest batch id below ``before`` whose state was written completely.
+
+        Batch ids follow one another, so the previous id is tried first; the
+        state folder is listed only when it is missing.
+        """
+        if before > 0 and self._has_marks(spark, before - 1):
+            return before - 1
         try:
             marks = spark.read.parquet(f"{self.state}/marks")
         except AnalysisException as exc:
@@ -89,6 +96,14 @@ class IntervalWindowSink:
             return None
         return marks.filter(F.col("epoch") < before).agg(F.max("epoch")).first()[0]
 
+    def _has_marks(self, spark: SparkSession, epoch: int) -> bool:
+        # A missing or half-written folder (no data files yet) sends the caller to the listing.
+        try:
+            spark.read.parquet(f"{self.state}/marks/epoch={epoch}")
+        except AnalysisException:
+            return False
+        return True
+
     def _load(self, spark: SparkSession, part: str, schema: str, epoch: int | None) -> DataFrame:
         if epoch is None:
             return spark.createDataFrame([], schema)
