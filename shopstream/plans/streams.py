@@ -192,10 +192,20 @@ def _topic_replay(spark: SparkSession, base_dir: str, interval_micros: int):
     return plan, replay.mark_late(rows, plan, interval_micros)
 
 
-def live_window_preview(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Final state printed by the 15 s update-mode preview."""
-    _, tagged = _topic_replay(spark, base_dir, replay.PREVIEW_INTERVAL_MICROS)
-    return replay.updated_windows(tagged)
+def live_window_preview(spark: SparkSession, base_dir: str, print_rows: int = 20,
+                        target: str | None = None) -> DataFrame:
+    """Run the live preview (15 s message-time batches, changed windows printed) until caught up.
+
+    The query keeps no durable checkpoint; returns the final state it printed
+    from: every window with a counted row, with its running totals.
+    """
+    use_utc(spark)
+    root = target or work_path(spark, "live_preview")
+    query, _ = start_interval_sink(_topic_messages(spark, _topic_glob(base_dir)), f"{root}/table", None,
+                                   f"{root}/state", "merge", replay.PREVIEW_INTERVAL_MICROS,
+                                   trigger=CATCH_UP, print_rows=print_rows)
+    query.awaitTermination()
+    return current_windows(spark.read.parquet(f"{root}/table"))
 
 
 def preview_updates(spark: SparkSession, base_dir: str) -> DataFrame:

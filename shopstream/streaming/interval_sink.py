@@ -69,15 +69,19 @@ class IntervalWindowSink:
     fields, ``event_time``, ``is_row``) plus ``arrival``.  ``mode="append"``
     writes each window once, when the watermark of its interval closes it;
     ``mode="merge"`` writes the changed windows' running totals every batch
-    (read them with :func:`shopstream.streaming.sinks.current_windows`).
+    (read them with :func:`shopstream.streaming.sinks.current_windows`) and,
+    with ``print_rows``, prints up to that many of them untruncated -- the
+    live preview.
     """
 
     def __init__(self, table: str, state: str, mode: str = "append",
-                 interval_micros: int = replay.SINK_INTERVAL_MICROS, delay_micros: int = WATERMARK_MICROS):
+                 interval_micros: int = replay.SINK_INTERVAL_MICROS, delay_micros: int = WATERMARK_MICROS,
+                 print_rows: int | None = None):
         if mode not in ("append", "merge"):
             raise ValueError("mode must be 'append' or 'merge'")
         self.table, self.state, self.mode = table.rstrip("/"), state.rstrip("/"), mode
         self.interval_micros, self.delay_micros = interval_micros, delay_micros
+        self.print_rows = print_rows
 
     # ------------------------------------------------------------------ state
     def _last_epoch(self, spark: SparkSession, before: int) -> int | None:
@@ -151,6 +155,8 @@ class IntervalWindowSink:
                 )
                 _measures(changed).withColumn("batch_id", F.lit(epoch).cast("long")).write.mode(
                     "overwrite").parquet(f"{self.table}/epoch={epoch}")
+                if self.print_rows:
+                    _measures(changed).orderBy("window_start", "category").show(self.print_rows, truncate=False)
             # A closed window takes no more rows (they would be late), so it leaves the state.
             still_open = merged.filter(~closes)
             self._save(still_open.select(*PARTIAL_COLUMNS), "open", epoch)
@@ -190,15 +196,19 @@ def read_windows(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(table).select(*SILVER_COLUMNS)
 
 
-def start_interval_sink(messages: DataFrame, table: str, checkpoint: str, state: str, mode: str = "append",
-                        interval_micros: int = replay.SINK_INTERVAL_MICROS, trigger: dict | None = None,
-                        name: str | None = None):
+def start_interval_sink(messages: DataFrame, table: str, checkpoint: str | None, state: str,
+                        mode: str = "append", interval_micros: int = replay.SINK_INTERVAL_MICROS,
+                        trigger: dict | None = None, name: str | None = None, print_rows: int | None = None):
     """Start a stream of decoded messages (``decode_all`` plus ``arrival``) into an interval sink.
 
-    Returns ``(query, sink)``; call ``sink.close(spark)`` once a catch-up run has ended.
+    Without ``checkpoint`` the query keeps no durable checkpoint (Spark uses a
+    temporary one), as for the live preview.  Returns ``(query, sink)``; call
+    ``sink.close(spark)`` once a catch-up run has ended.
     """
-    sink = IntervalWindowSink(table, state, mode, interval_micros)
-    writer = messages.writeStream.option("checkpointLocation", checkpoint)
+    sink = IntervalWindowSink(table, state, mode, interval_micros, print_rows=print_rows)
+    writer = messages.writeStream
+    if checkpoint:
+        writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"processingTime": "10 seconds"}))
     if name:
         writer = writer.queryName(name)
