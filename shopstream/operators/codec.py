@@ -20,20 +20,7 @@ def decode_orders(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     is the payload time read as UTC.  ``keep`` names record columns to carry
     along after the raw-table columns (e.g. ``partition``, ``offset``).
     """
-    decoded = records.select(
-        decode_payload(F.col("value")).alias("d"),
-        F.col("timestamp").alias("kafka_ingest_time"),
-        *[F.col(c) for c in keep],
-    )
-    return (
-        decoded.filter(F.col("d.order_id").isNotNull())
-        .select(
-            *[F.col(f"d.{f}").alias(f) for f in ORDER_FIELDS],
-            "kafka_ingest_time",
-            parse_event_time(F.col("d.timestamp")).alias("event_time"),
-            *keep,
-        )
-    )
+    return decode_all(records, keep).filter(F.col("is_row")).drop("is_row")
 
 
 def decode_all(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
