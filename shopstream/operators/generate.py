@@ -2,8 +2,8 @@
 
 Each order's draws are hashes of (seed, order number, draw name), so the
 rows do not depend on how the work is split across tasks.  The catalog is
-indexed with small window functions and joined back by index (broadcast
-after a size check); nothing is collected to the driver.
+indexed with small window functions and joined back by index; only its
+category count reaches the driver.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from shopstream.functions.timeparse import MICROS_PER_SECOND, iso_utc_text
 from shopstream.schemas import ORDER_STATUSES
-from shopstream.session import bounded_broadcast
 
 _UNIT = float(2 ** 53)
 
@@ -57,10 +56,12 @@ def draw_orders(ids: DataFrame, catalog: DataFrame, seed: int, stamp: Column) ->
     """Orders drawn for each row of ``ids`` (an ``id`` column), stamped ``stamp`` (a timestamp).
 
     Works on batch and streaming ``ids`` alike; the catalog is a static table,
-    indexed on the driver side only by its category count (one number).
+    indexed on the driver side only by its category count (one number).  The
+    two catalog lookups are equi-joins on small catalog-derived tables, which
+    the planner broadcasts from their measured or estimated size.
     """
     products, n_cats = _indexed_catalog(catalog)
-    sizes = bounded_broadcast(products.select("cat_idx", "n_products").distinct())
+    sizes = products.select("cat_idx", "n_products").distinct()
     draws = ids.select(
         "id",
         F.floor(uniform(seed, "category") * n_cats).cast("int").alias("cat_idx"),
@@ -76,7 +77,7 @@ def draw_orders(ids: DataFrame, catalog: DataFrame, seed: int, stamp: Column) ->
     with_size = draws.join(sizes, "cat_idx").withColumn(
         "prod_idx", F.floor(F.col("_u_product") * F.col("n_products")).cast("int")
     )
-    picked = with_size.join(bounded_broadcast(products.drop("n_products")), ["cat_idx", "prod_idx"])
+    picked = with_size.join(products.drop("n_products"), ["cat_idx", "prod_idx"])
     amount = F.round(F.col("min_amount") + F.col("_u_amount") * (F.col("max_amount") - F.col("min_amount")), 2)
     return picked.select(
         "order_id", "user_id", "product", "category", amount.alias("amount"), "quantity", "status",
