@@ -125,7 +125,7 @@ class IntervalWindowSink:
 
         carried = marks.select(F.col("batch_start").alias("arrival"), F.lit(False).alias("is_row"),
                                F.col("g").alias("event_time"))
-        latest = marks.agg(F.max("batch_start"), F.min("batch")).first()
+        latest = marks.agg(F.max("batch_start"), F.min("batch")).first() if prev is not None else (None, None)
         source = batch.persist()
         batch = source
         if latest[0] is not None:
