@@ -222,3 +222,27 @@ def category_mix_shift(orders: DataFrame) -> DataFrame:
     shares = daily.withColumn("share", F.when(day_total != 0, F.col("revenue") / day_total))
     previous = F.lag("share").over(Window.partitionBy("category").orderBy("day"))
     return shares.withColumn("share_change", F.col("share") - previous)
+
+
+def user_concentration(orders: DataFrame) -> DataFrame:
+    """Per UTC ingest day: orders, distinct buyers and the busiest buyer's share of orders.
+
+    Orders are first counted per (day, user) -- a reseller holding a large share
+    of the rows becomes one partial row per task -- and the busiest user per
+    day (ties to the smallest id) is a minimum over those counts.
+    """
+    day = utc_day(F.col("kafka_ingest_time")).alias("day")
+    totals = orders.groupBy(day).agg(
+        F.count(F.lit(1)).alias("orders"), F.count_distinct("user_id").alias("users"))
+    per_user = (
+        orders.filter(F.col("user_id").isNotNull())
+        .groupBy(utc_day(F.col("kafka_ingest_time")).alias("day"), "user_id")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    top = per_user.groupBy("day").agg(F.min(F.struct((-F.col("n")).alias("neg"), "user_id")).alias("t"))
+    return totals.join(top, "day", "left").select(
+        "day", "orders", "users",
+        F.col("t.user_id").alias("top_user_id"),
+        (-F.col("t.neg")).alias("top_user_orders"),
+        ((-F.col("t.neg")) / F.col("orders")).alias("top_user_share"),
+    )

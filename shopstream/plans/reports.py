@@ -206,3 +206,8 @@ def product_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
 def category_mix_shift(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily revenue share per category and its day-over-day change."""
     return reports.category_mix_shift(_bronze(spark, base_dir))
+
+
+def user_concentration(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders, buyers and the busiest buyer's share per ingest day."""
+    return reports.user_concentration(_bronze(spark, base_dir))
