@@ -3,6 +3,7 @@
     python -m shopstream pipeline --base-dir s3://bucket/shop --bootstrap-servers broker:9092 [--preview]
     python -m shopstream job kpis --tables /data/shop [--rows 50]
     python -m shopstream produce --tables /data/shop --bootstrap-servers broker:9092 [--rate 1]
+    python -m shopstream dashboard --tables /data/shop [--every 5] [--recent 20]
 """
 
 from __future__ import annotations
@@ -51,6 +52,12 @@ def main(argv: list[str] | None = None) -> None:
     produce.add_argument("--rate", type=int, default=1, help="orders per second")
     produce.add_argument("--seed", type=int, default=42)
 
+    dash = sub.add_parser("dashboard", help="print the dashboard panels every few seconds")
+    dash.add_argument("--tables", required=True, help="folder holding the tables")
+    dash.add_argument("--every", type=float, default=5.0, help="seconds between refreshes (3 to 30)")
+    dash.add_argument("--recent", type=int, default=20, help="recent orders to show (5 to 100)")
+    dash.add_argument("--rounds", type=int, help="stop after this many refreshes")
+
     args = parser.parse_args(argv)
     spark = build_session(app_name=f"shopstream-{args.command}")
 
@@ -64,7 +71,17 @@ def main(argv: list[str] | None = None) -> None:
                              source_options=options)
         run_until_any_stops(spark, app.queries)
     elif args.command == "job":
-        _jobs()[args.name](spark, args.tables).show(args.rows, truncate=False)
+        fn = _jobs()[args.name]
+        extra = {"show": True} if "show" in inspect.signature(fn).parameters else {}
+        fn(spark, args.tables, **extra).show(args.rows, truncate=False)
+    elif args.command == "dashboard":
+        def show(panels):
+            for name, df in panels.items():
+                print(f"== {name}")
+                df.show(args.recent if name == "recent_orders" else 30, truncate=False)
+
+        overview.refresh_dashboard(spark, args.tables, show, min(max(args.every, 3.0), 30.0),
+                                   args.rounds, min(max(args.recent, 5), 100))
     else:
         from shopstream.operators.generate import order_stream
         from shopstream.sources.tables import load_named
