@@ -152,3 +152,41 @@ def test_late_share_matches_model(spark, data_dir, model10):
     assert sum(late for _, late in got.values()) == len(model10["late"])
     for key, late in want.items():
         assert got[key][1] == late
+
+
+def test_real_update_mode_preview(spark, tmp_path):
+    """The update-mode preview sink emits each batch's changed windows with running totals."""
+    import os
+    import shutil
+    import time
+
+    from shopstream.streaming.sinks import preview_windows, silver_windows_stream
+
+    rows = _timeline_rows(spark)
+    flat = tmp_path / "flat"
+    flat.mkdir()
+    for batch in range(7):
+        part = rows.filter(F.col("file") == batch).drop("file", "arrival")
+        part.coalesce(1).write.mode("append").parquet(str(tmp_path / f"b{batch}"))
+        for f in (tmp_path / f"b{batch}").glob("*.parquet"):
+            target = flat / f"part-{batch:03d}.parquet"
+            shutil.copy(f, target)
+            os.utime(target, (time.time() + batch, time.time() + batch))
+    schema = "order_id string, category string, amount double, quantity int, event_time timestamp"
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(str(flat))
+    q = preview_windows(silver_windows_stream(stream), sink="memory", name="timeline_preview",
+                        trigger={"availableNow": True})
+    q.awaitTermination()
+    got = sorted((r.window_start.strftime("%H:%M"), r.order_count)
+                 for r in spark.table("timeline_preview").collect())
+    assert got == sorted([("10:00", 2), ("10:01", 1), ("10:02", 1), ("10:00", 3), ("10:03", 1),
+                          ("10:00", 4), ("10:01", 2), ("10:10", 1)])
+
+
+def test_replayed_updates_match_real_update_mode(spark):
+    rows = _timeline_rows(spark)
+    plan = replay.batch_plan(rows.select("arrival", F.lit(True).alias("is_row"), "event_time"))
+    got = sorted((r.window_start.strftime("%H:%M"), r.order_count)
+                 for r in replay.update_batches(replay.mark_late(rows, plan)).collect())
+    assert got == sorted([("10:00", 2), ("10:01", 1), ("10:02", 1), ("10:00", 3), ("10:03", 1),
+                          ("10:00", 4), ("10:01", 2), ("10:10", 1)])
