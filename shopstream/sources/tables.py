@@ -51,3 +51,39 @@ def load_or_empty(spark: SparkSession, path: str, schema: T.StructType,
 def load_named(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read a named table with its declared schema."""
     return conform(load_table(spark, base_dir, name), TABLE_SCHEMAS[name])
+
+
+def delta_history(spark: SparkSession, path: str) -> DataFrame:
+    """The commit log of a Delta table in the shape of ``bronze_history``.
+
+    ``DESCRIBE HISTORY`` gives maps of text; the streaming parameters and the
+    output metrics are typed into the structs the history reports read.
+    """
+    log = spark.sql(f"DESCRIBE HISTORY delta.`{path}`")
+    params, metrics = F.col("operationParameters"), F.col("operationMetrics")
+    return log.select(
+        F.col("version").cast("long").alias("version"),
+        F.col("timestamp").cast("timestamp").alias("timestamp"),
+        F.col("operation"),
+        F.struct(
+            params.getItem("outputMode").alias("output_mode"),
+            params.getItem("queryId").alias("query_id"),
+            params.getItem("epochId").try_cast("long").alias("epoch_id"),
+        ).alias("operation_parameters"),
+        F.col("readVersion").cast("long").alias("read_version"),
+        F.col("isolationLevel").alias("isolation_level"),
+        F.col("isBlindAppend").alias("is_blind_append"),
+        F.struct(
+            metrics.getItem("numOutputRows").try_cast("long").alias("num_output_rows"),
+            metrics.getItem("numAddedFiles").try_cast("long").alias("num_added_files"),
+            metrics.getItem("numOutputBytes").try_cast("long").alias("num_output_bytes"),
+        ).alias("operation_metrics"),
+        F.col("engineInfo").alias("engine_info"),
+    )
+
+
+def read_history(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT) -> DataFrame:
+    """Commit history of the raw table: Delta's own log, or a stored history table."""
+    if fmt == "delta":
+        return delta_history(spark, path)
+    return conform(read_table(spark, path, fmt), TABLE_SCHEMAS["bronze_history"])

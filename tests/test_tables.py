@@ -26,3 +26,12 @@ def test_other_errors_propagate(spark, tmp_path):
     with pytest.raises(Exception) as info:
         load_or_empty(spark, str(bad), SILVER_SCHEMA).count()
     assert not isinstance(info.value, AnalysisException) or "PATH_NOT_FOUND" not in str(info.value)
+
+
+def test_history_table_reads_with_its_schema(spark, data_dir):
+    from shopstream.schemas import HISTORY_SCHEMA
+    from shopstream.sources.tables import read_history
+
+    df = read_history(spark, table_path(f"{data_dir}/sf0.001", "bronze_history"))
+    assert df.schema == HISTORY_SCHEMA
+    assert df.count() == 20
