@@ -48,10 +48,15 @@ def bronze_ingest(spark: SparkSession, base_dir: str, target: str | None = None)
 
 
 def _wait_for_commit(query, timeout_seconds: float = 600.0) -> None:
+    """Block until ``query`` has committed a micro-batch with input; raise if it failed."""
     deadline = time.time() + timeout_seconds
     while time.time() < deadline:
-        progress = query.recentProgress
-        if any(p.get("numInputRows", 0) > 0 for p in progress) or not query.isActive:
+        if not query.isActive:
+            error = query.exception()
+            if error is not None:
+                raise error
+            return
+        if any(p["numInputRows"] > 0 for p in query.recentProgress):
             return
         time.sleep(0.2)
     raise TimeoutError("no micro-batch committed in time")
