@@ -19,8 +19,27 @@ def decode_orders(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     fields are flattened, so the two timestamps cannot collide; ``event_time``
     is the payload time read as UTC.  ``keep`` names record columns to carry
     along after the raw-table columns (e.g. ``partition``, ``offset``).
+
+    The drop is an ``explode`` over a one-element array filtered on the order
+    id: a plain ``filter`` would be pushed below the parse and every message
+    would be parsed twice.
     """
-    return decode_all(records, keep).filter(F.col("is_row")).drop("is_row")
+    parsed = records.select(
+        decode_payload(F.col("value")).alias("d"),
+        F.col("timestamp").alias("kafka_ingest_time"),
+        *[F.col(c) for c in keep],
+    )
+    kept = parsed.select(
+        F.explode(F.filter(F.array("d"), lambda d: d.getField("order_id").isNotNull())).alias("d"),
+        "kafka_ingest_time",
+        *keep,
+    )
+    return kept.select(
+        *[F.col(f"d.{f}").alias(f) for f in ORDER_FIELDS],
+        "kafka_ingest_time",
+        parse_event_time(F.col("d.timestamp")).alias("event_time"),
+        *keep,
+    )
 
 
 def decode_all(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
