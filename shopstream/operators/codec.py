@@ -79,12 +79,21 @@ def reject_reason() -> F.Column:
     )
 
 
+def _rejected(records: DataFrame, *columns: F.Column) -> DataFrame:
+    """``columns`` plus ``reason`` for the records decoding drops, each parsed once.
+
+    As in :func:`decode_orders`, rows are dropped by exploding a filtered
+    one-element array, so the reason is not recomputed in a pushed-down filter.
+    """
+    tagged = records.select(F.struct(*columns, reject_reason().alias("reason")).alias("r"))
+    return tagged.select(
+        F.explode(F.filter(F.array("r"), lambda r: r.getField("reason").isNotNull())).alias("r")
+    ).select("r.*")
+
+
 def decode_rejects(records: DataFrame) -> DataFrame:
     """Messages that decoding drops, each once, with the reason (the complement of decode_orders)."""
-    return (
-        records.select("partition", "offset", "key", "value", reject_reason().alias("reason"))
-        .filter(F.col("reason").isNotNull())
-    )
+    return _rejected(records, F.col("partition"), F.col("offset"), F.col("key"), F.col("value"))
 
 
 def schema_drift_fields(records: DataFrame) -> DataFrame:
@@ -117,7 +126,5 @@ def encode_orders(orders: DataFrame) -> DataFrame:
 
 def quarantine_summary(records: DataFrame) -> DataFrame:
     """Rejected messages per UTC hour of message time, topic partition and reason."""
-    rejected = records.select(
-        utc_hour(F.col("timestamp")).alias("hour"), "partition", reject_reason().alias("reason")
-    ).filter(F.col("reason").isNotNull())
+    rejected = _rejected(records, utc_hour(F.col("timestamp")).alias("hour"), F.col("partition"))
     return rejected.groupBy("hour", "partition", "reason").agg(F.count(F.lit(1)).alias("messages"))
