@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.schemas import ORDER_FIELDS
-from shopstream.session import bounded_broadcast
+from shopstream.session import DEFAULT_BROADCAST_ROWS, bounded_broadcast
 
 
 def duplicate_messages(records: DataFrame) -> DataFrame:
@@ -67,7 +67,8 @@ def duplicate_orders(orders: DataFrame) -> DataFrame:
     )
 
 
-def catalog_validation(orders: DataFrame, catalog: DataFrame) -> DataFrame:
+def catalog_validation(orders: DataFrame, catalog: DataFrame,
+                       broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Orders breaking the product catalog, with the first rule broken.
 
     Rules in order: 'unknown_product', 'category_mismatch', 'bad_amount'.
@@ -77,7 +78,7 @@ def catalog_validation(orders: DataFrame, catalog: DataFrame) -> DataFrame:
     cat = bounded_broadcast(catalog.select(
         F.col("product").alias("_product"), F.col("category").alias("_category"),
         F.col("min_amount").alias("_min"), F.col("max_amount").alias("_max"),
-    ))
+    ), broadcast_rows)
     joined = orders.join(cat, orders["product"] == cat["_product"], "left")
     amount = F.col("amount")
     reason = (
