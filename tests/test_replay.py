@@ -190,3 +190,19 @@ def test_replayed_updates_match_real_update_mode(spark):
                  for r in replay.update_batches(replay.mark_late(rows, plan)).collect())
     assert got == sorted([("10:00", 2), ("10:01", 1), ("10:02", 1), ("10:00", 3), ("10:03", 1),
                           ("10:00", 4), ("10:01", 2), ("10:10", 1)])
+
+
+@pytest.fixture(scope="module")
+def model_odd(spark, data_dir):
+    return _topic_model(spark, f"{data_dir}/odd", 10)
+
+
+def test_odd_tables_match_model(spark, data_dir, model_odd):
+    base = f"{data_dir}/odd"
+    assert_same_rows(spark_rows(streams.silver_stream(spark, base)), _window_rows(model_odd["closed"]))
+    timeline = spark_rows(streams.watermark_timeline(spark, base))
+    assert_same_rows(timeline, _rows([tuple(t.values()) for t in model_odd["timeline"]]))
+    late = spark_rows(streams.late_data_drops(spark, base))
+    want = _rows([(r["partition"], r["offset"], r["order_id"], r["category"], r["event_time"],
+                   r["window_start"]) for r in model_odd["late"]])
+    assert_same_rows(late, want)
