@@ -38,6 +38,7 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("--topic-path", help="file-backed topic folder")
     run.add_argument("--format", default="parquet", help="table format: parquet or delta")
     run.add_argument("--preview", action="store_true", help="also print the live window preview")
+    run.add_argument("--quarantine", action="store_true", help="also keep rejected messages in a table")
 
     job = sub.add_parser("job", help="run a named job and show its result")
     job.add_argument("name", choices=sorted(_jobs()))
@@ -68,7 +69,7 @@ def main(argv: list[str] | None = None) -> None:
         options = {"kafka.bootstrap.servers": args.bootstrap_servers} if kafka else {}
         app = start_pipeline(spark, args.base_dir, source_format="kafka" if kafka else "parquet",
                              source_path=args.topic_path, preview=args.preview, fmt=args.format,
-                             source_options=options)
+                             source_options=options, quarantine=args.quarantine)
         run_until_any_stops(spark, app.queries)
     elif args.command == "job":
         fn = _jobs()[args.name]

@@ -12,7 +12,7 @@ from shopstream.operators.codec import decode_all, decode_orders
 from shopstream.sources.topic import read_order_stream
 from shopstream.streaming.interval_sink import start_interval_sink
 from shopstream.streaming.sinks import (
-    preview_windows, silver_windows_stream, write_bronze, write_silver,
+    preview_windows, silver_windows_stream, write_bronze, write_quarantine, write_silver,
 )
 
 
@@ -30,6 +30,14 @@ class PipelinePaths:
     def silver(self) -> str:
         return f"{self.base_dir}/aggregated"
 
+    @property
+    def quarantine(self) -> str:
+        return f"{self.base_dir}/quarantine"
+
+    @property
+    def quarantine_checkpoint(self) -> str:
+        return f"{self.base_dir}/checkpoints/quarantine"
+
     @property
     def bronze_checkpoint(self) -> str:
         return f"{self.base_dir}/checkpoints/raw_orders"
@@ -54,7 +62,7 @@ class Pipeline:
 def start_pipeline(spark: SparkSession, base_dir: str, source_format: str = "kafka",
                    source_path: str | None = None, preview: bool = False, fmt: str = "parquet",
                    trigger: dict | None = None, source_options: dict | None = None,
-                   window_sink: str = "message_time") -> Pipeline:
+                   window_sink: str = "message_time", quarantine: bool = False) -> Pipeline:
     """Start the raw and window sinks (each reads the topic itself, with its own checkpoint).
 
     ``window_sink="message_time"`` batches the window table by 10-second
@@ -62,7 +70,8 @@ def start_pipeline(spark: SparkSession, base_dir: str, source_format: str = "kaf
     up or restarted); ``"watermark"`` uses Spark's watermarked aggregation in
     append mode.  ``trigger`` overrides the 10 s / 15 s processing-time
     triggers (e.g. ``{"availableNow": True}`` to catch up and stop).  The live
-    preview is off by default.
+    preview is off by default.  With ``quarantine`` a third sink keeps every
+    message decoding drops, with its reason, so none vanishes silently.
     """
     paths = PipelinePaths(base_dir.rstrip("/"))
     options = source_options or {}
@@ -80,6 +89,8 @@ def start_pipeline(spark: SparkSession, base_dir: str, source_format: str = "kaf
     else:
         queries.append(write_silver(silver_windows_stream(decode_orders(records())), paths.silver,
                                     paths.silver_checkpoint, fmt, trigger))
+    if quarantine:
+        queries.append(write_quarantine(records(), paths.quarantine, paths.quarantine_checkpoint, fmt, trigger))
     if preview:
         queries.append(preview_windows(silver_windows_stream(decode_orders(records())), trigger=trigger))
     return Pipeline(queries, sink)

@@ -73,3 +73,18 @@ def test_window_restart_equals_one_run(spark, data_dir, tmp_path):
     assert_same_rows(spark_rows(restarted), spark_rows(once))
     plan, tagged = streams._topic_replay(spark, base, replay.SINK_INTERVAL_MICROS)
     assert_same_rows(spark_rows(once), spark_rows(replay.appended_windows(tagged)))
+
+
+def test_pipeline_quarantine_sink(spark, data_dir, tmp_path):
+    from shopstream.operators.codec import decode_rejects
+    from shopstream.streaming.pipeline import PipelinePaths, await_all, start_pipeline
+
+    base = f"{data_dir}/sf0.001"
+    app = start_pipeline(spark, str(tmp_path / "app"), source_format="parquet",
+                         source_path=streams._topic_glob(base), trigger={"availableNow": True}, quarantine=True)
+    await_all(app.queries)
+    app.close(spark)
+    got = spark.read.parquet(PipelinePaths(str(tmp_path / "app")).quarantine)
+    want = decode_rejects(load_named(spark, base, "order_messages"))
+    assert_same_rows(spark_rows(got.select("partition", "offset", "reason")),
+                     spark_rows(want.select("partition", "offset", "reason")))
