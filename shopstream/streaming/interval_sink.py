@@ -76,12 +76,26 @@ class IntervalWindowSink:
 
     def __init__(self, table: str, state: str, mode: str = "append",
                  interval_micros: int = replay.SINK_INTERVAL_MICROS, delay_micros: int = WATERMARK_MICROS,
-                 print_rows: int | None = None):
+                 print_rows: int | None = None, fmt: str = "parquet"):
         if mode not in ("append", "merge"):
             raise ValueError("mode must be 'append' or 'merge'")
+        if fmt == "delta" and mode != "append":
+            raise ValueError("a Delta window table is written in append mode")
         self.table, self.state, self.mode = table.rstrip("/"), state.rstrip("/"), mode
         self.interval_micros, self.delay_micros = interval_micros, delay_micros
-        self.print_rows = print_rows
+        self.print_rows, self.fmt = print_rows, fmt
+
+    def _write_closed(self, windows: DataFrame, epoch: int) -> None:
+        """Append the windows a batch closed, once per batch id.
+
+        Parquet: one folder per batch id, overwritten if the batch runs again.
+        Delta: an append made idempotent by Delta's transaction id options.
+        """
+        if self.fmt == "delta":
+            (windows.write.format("delta").option("txnAppId", self.state).option("txnVersion", epoch)
+             .mode("append").save(self.table))
+        else:
+            windows.write.mode("overwrite").parquet(f"{self.table}/epoch={epoch}")
 
     # ------------------------------------------------------------------ state
     def _last_epoch(self, spark: SparkSession, before: int) -> int | None:
@@ -145,7 +159,7 @@ class IntervalWindowSink:
             merged = _combine(fresh.unionByName(open_windows.select(*PARTIAL_COLUMNS))).persist()
             closes = self._closes(None if last is None else last["g_prev1"])
             if self.mode == "append":
-                _measures(merged.filter(closes)).write.mode("overwrite").parquet(f"{self.table}/epoch={epoch}")
+                self._write_closed(_measures(merged.filter(closes)), epoch)
             else:
                 touched = fresh.select(F.col("window_start").alias("_ws"), F.col("category").alias("_c"))
                 changed = merged.join(
@@ -186,26 +200,27 @@ class IntervalWindowSink:
         open_windows = self._load(spark, "open", OPEN_SCHEMA, prev)
         closes = self._closes(g_last)
         epoch = prev + 1
-        _measures(open_windows.filter(closes)).write.mode("overwrite").parquet(f"{self.table}/epoch={epoch}")
+        self._write_closed(_measures(open_windows.filter(closes)), epoch)
         self._save(open_windows.filter(~closes).select(*PARTIAL_COLUMNS), "open", epoch)
         self._save(marks, "marks", epoch)
 
 
-def read_windows(spark: SparkSession, table: str) -> DataFrame:
+def read_windows(spark: SparkSession, table: str, fmt: str = "parquet") -> DataFrame:
     """The window table an :class:`IntervalWindowSink` in append mode wrote."""
-    return spark.read.parquet(table).select(*SILVER_COLUMNS)
+    return spark.read.format(fmt).load(table).select(*SILVER_COLUMNS)
 
 
 def start_interval_sink(messages: DataFrame, table: str, checkpoint: str | None, state: str,
                         mode: str = "append", interval_micros: int = replay.SINK_INTERVAL_MICROS,
-                        trigger: dict | None = None, name: str | None = None, print_rows: int | None = None):
+                        trigger: dict | None = None, name: str | None = None, print_rows: int | None = None,
+                        fmt: str = "parquet"):
     """Start a stream of decoded messages (``decode_all`` plus ``arrival``) into an interval sink.
 
     Without ``checkpoint`` the query keeps no durable checkpoint (Spark uses a
     temporary one), as for the live preview.  Returns ``(query, sink)``; call
     ``sink.close(spark)`` once a catch-up run has ended.
     """
-    sink = IntervalWindowSink(table, state, mode, interval_micros, print_rows=print_rows)
+    sink = IntervalWindowSink(table, state, mode, interval_micros, print_rows=print_rows, fmt=fmt)
     writer = messages.writeStream
     if checkpoint:
         writer = writer.option("checkpointLocation", checkpoint)

@@ -84,7 +84,7 @@ def start_pipeline(spark: SparkSession, base_dir: str, source_format: str = "kaf
     if window_sink == "message_time":
         messages = decode_all(records()).withColumn("arrival", F.col("kafka_ingest_time"))
         query, sink = start_interval_sink(messages, paths.silver, paths.silver_checkpoint,
-                                          f"{paths.base_dir}/state/aggregated", trigger=trigger)
+                                          f"{paths.base_dir}/state/aggregated", trigger=trigger, fmt=fmt)
         queries.append(query)
     else:
         queries.append(write_silver(silver_windows_stream(decode_orders(records())), paths.silver,
