@@ -30,3 +30,10 @@ def commit_rate_by_day(history: DataFrame) -> DataFrame:
             F.sum(F.when(streaming, F.col("operation_metrics.num_output_rows"))), F.lit(0)
         ).cast("long").alias("rows_appended"),
     )
+
+
+def history_of(spark, path: str, fmt: str = "parquet", n: int = 5) -> DataFrame:
+    """The ``n`` newest commits of the table at ``path`` (Delta's log, or a stored history table)."""
+    from shopstream.sources.tables import read_history
+
+    return table_history(read_history(spark, path, fmt), n)

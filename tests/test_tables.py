@@ -35,3 +35,11 @@ def test_history_table_reads_with_its_schema(spark, data_dir):
     df = read_history(spark, table_path(f"{data_dir}/sf0.001", "bronze_history"))
     assert df.schema == HISTORY_SCHEMA
     assert df.count() == 20
+
+
+def test_history_of_a_stored_log(spark, data_dir):
+    from shopstream.operators.history import history_of
+
+    rows = history_of(spark, table_path(f"{data_dir}/sf0.001", "bronze_history")).collect()
+    assert len(rows) == 5
+    assert [r.version for r in rows] == sorted((r.version for r in rows), reverse=True)
