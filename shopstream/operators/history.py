@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.functions.timeparse import utc_day
+from shopstream.sources.tables import read_history
 
 STREAMING_OPERATION = "STREAMING UPDATE"
 
@@ -32,8 +33,6 @@ def commit_rate_by_day(history: DataFrame) -> DataFrame:
     )
 
 
-def history_of(spark, path: str, fmt: str = "parquet", n: int = 5) -> DataFrame:
+def history_of(spark: SparkSession, path: str, fmt: str = "parquet", n: int = 5) -> DataFrame:
     """The ``n`` newest commits of the table at ``path`` (Delta's log, or a stored history table)."""
-    from shopstream.sources.tables import read_history
-
     return table_history(read_history(spark, path, fmt), n)
