@@ -75,3 +75,26 @@ def test_order_stream_publishes(spark, data_dir, tmp_path):
     records = read_topic(spark, str(tmp_path / "topic"))
     assert records.count() > 0
     assert records.filter(F.col("key").isNull() | F.col("timestamp").isNull()).count() == 0
+
+
+def test_producer_messages_follow_the_wire_format(spark, data_dir):
+    import json
+
+    from shopstream.plans import topic
+
+    base = f"{data_dir}/sf0.001"
+    records = topic.order_producer(spark, base).collect()
+    messages = load_named(spark, base, "order_messages")
+    assert len(records) == messages.count()
+    start = messages.agg(F.min("timestamp")).first()[0].astimezone(dt.timezone.utc).replace(tzinfo=None)
+    stamps = []
+    for r in records:
+        assert r.topic == "orders"
+        payload = json.loads(bytes(r.value).decode("utf-8"))
+        assert set(payload) == {"order_id", "user_id", "product", "category", "amount", "quantity", "status",
+                                "timestamp"}
+        assert bytes(r.key).decode("utf-8") == payload["order_id"]
+        stamps.append(dt.datetime.fromisoformat(payload["timestamp"]))
+    stamps.sort()
+    assert stamps[0] == start
+    assert all((b - a) == dt.timedelta(seconds=1) for a, b in zip(stamps, stamps[1:]))
