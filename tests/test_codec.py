@@ -186,3 +186,17 @@ def test_decoding_matches_standard_library(spark, data_dir, folder):
     for r in decode_rejects(msgs).collect():
         got_reasons[(r.partition, r.offset)] = got_reasons.get((r.partition, r.offset), []) + [r.reason]
     assert got_reasons == want_reasons
+
+
+def test_published_rows_decode_back(spark, data_dir):
+    from shopstream.plans import topic
+
+    base = f"{data_dir}/odd"
+    records = topic.publish_orders(spark, base)
+    framed = records.select(
+        "key", "value", "topic", F.lit(0).alias("partition"), F.lit(0).cast("long").alias("offset"),
+        F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestamp_type"))
+    back = decode_orders(framed).select(*ORDER_FIELDS)
+    bronze = load_named(spark, base, "bronze_orders").select(*ORDER_FIELDS)
+    assert_same_rows(spark_rows(back), spark_rows(bronze))
+    assert records.filter(F.col("topic") != "orders").count() == 0
