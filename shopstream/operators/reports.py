@@ -107,18 +107,20 @@ def status_by_category(orders: DataFrame) -> DataFrame:
 def amount_histogram(orders: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
     """Orders per category in ``bins`` equal-width amount bins shared by all categories.
 
-    Amounts are taken in whole cents (half away from zero) so bin edges are
-    exact; the overall least and greatest cents are scalar subqueries.
+    Amounts are taken in whole cents (half away from zero), kept as doubles so
+    that no amount, however large, overflows; below 2**53 cents the bin
+    arithmetic is exact.  The overall least and greatest cents are one scalar
+    subquery.
     """
     valid = orders.filter(
         F.col("amount").isNotNull() & ~F.isnan("amount") & F.col("category").isNotNull()
-    ).select("category", F.round(F.col("amount") * 100, 0).cast("long").alias("cents"))
+    ).select("category", F.round(F.col("amount") * 100, 0).alias("cents"))
     bounds = valid.select(F.struct(F.min("cents").alias("lo"), F.max("cents").alias("hi"))).scalar()
     lo = bounds.getField("lo")
     span = bounds.getField("hi") - lo
     bin_idx = F.when(
         span == 0, F.lit(0)
-    ).otherwise(F.least(F.lit(bins - 1), F.floor((F.col("cents") - lo) * bins / span))).cast("int")
+    ).otherwise(F.least(F.lit(bins - 1), F.floor((F.col("cents") - lo) * bins / span))).try_cast("int")
     counted = valid.groupBy("category", bin_idx.alias("bin")).agg(F.count(F.lit(1)).alias("orders"))
 
     def edge(k: Column) -> Column:

@@ -168,3 +168,15 @@ def test_dashboard_refresh_rounds(spark, data_dir):
     refresh_dashboard(spark, f"{data_dir}/sf0.001", lambda panels: seen.append(panels["kpis"].first()),
                       every_seconds=0.1, rounds=2)
     assert len(seen) == 2 and seen[0] == seen[1]
+
+
+def test_histogram_survives_extreme_amounts(spark):
+    df = bronze(spark, [dict(amount=1e300, category="a"), dict(amount=-5.0, category="a"),
+                        dict(amount=float("inf"), category=None)])
+    rows = sorted(reports.amount_histogram(df).collect())
+    assert [(r.category, r.bin, r.orders) for r in rows] == [("a", 0, 1), ("a", 29, 1)]
+
+
+def test_histogram_with_infinite_amount_does_not_fail(spark):
+    df = bronze(spark, [dict(amount=float("inf"), category="a"), dict(amount=5.0, category="a")])
+    assert reports.amount_histogram(df).count() >= 1
