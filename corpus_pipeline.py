@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.llm import language, near_duplicates, packing, source_mix
-from shopstream.llm.line_dedup import dedup_lines
+from shopstream.llm.line_dedup import without_repeated_lines
 from shopstream.session import checkpoint_root
 from shopstream.sources.tables import load_table
 
@@ -20,28 +20,26 @@ from shopstream.sources.tables import load_table
 LEAST_LANGUAGE_SCORE = 0.15
 
 
-def _as(docs: DataFrame, decided: DataFrame, columns: dict[str, str]) -> DataFrame:
-    """``docs`` for the ids in ``decided``, with some columns taken from there."""
-    new = decided.select(F.col("doc_id").alias("__id"), *(F.col(v).alias(f"__{k}") for k, v in columns.items()))
-    joined = docs.join(new, docs["doc_id"] == F.col("__id"))
-    return joined.select(*(F.col(f"__{c}").alias(c) if c in columns else docs[c] for c in docs.columns))
+def _only(docs: DataFrame, decided: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ids are in ``decided``."""
+    return docs.join(decided.select(F.col("doc_id").alias("__id")), docs["doc_id"] == F.col("__id"), "left_semi")
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents in a known language; one without a language gets the predicted one."""
+    """Keep documents in a known language."""
     model = language.fit_language_model(docs)
     found = language.identify_languages(docs, model).where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE))
-    return _as(docs, found, {})
+    return _only(docs, found)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop lines that an earlier document has, and documents that have no others."""
-    return _as(docs, dedup_lines(docs).where(F.trim("text") != ""), {"text": "text"})
+    return without_repeated_lines(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
-    return _as(docs, near_duplicates.near_duplicates(docs).where("kept"), {})
+    return _only(docs, near_duplicates.near_duplicates(docs).where("kept"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

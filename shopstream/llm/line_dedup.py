@@ -12,6 +12,9 @@ no list of pairs is made, and only the text of lines that met another is looked
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +25,38 @@ EDITS = 2
 SHORTEST = 20
 
 
+def _then(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def differing_parts(a: Column, b: Column, margin: int = EDITS + 1) -> Column:
+    """``a`` and ``b`` as arrays of characters, without their common start and end but for ``margin`` characters.
+
+    The edit distance stays the same.  Lengths in common are found by halving.
+    """
+    least = F.least(F.length(a), F.length(b))
+    halves = F.transform(F.sequence(F.floor(F.log2(least)).cast("int"), F.lit(0), F.lit(-1)), lambda k: F.call_function("shiftleft", F.lit(1), k))
+
+    def common(most: Column, part: Callable[[Column, Column], Column]) -> Column:
+        longer = lambda n, more: F.when((n + more <= most) & (part(a, n + more) == part(b, n + more)), n + more).otherwise(n)
+        return F.aggregate(halves, F.lit(0), longer)
+
+    def cut(start: Column, end: Column) -> Column:
+        begin, rest = F.greatest(start - margin, F.lit(0)), F.greatest(end - margin, F.lit(0))
+        chars = lambda x: F.filter(F.split(F.substring(x, begin + 1, F.length(x) - begin - rest), ""), lambda c: c != "")
+        return F.struct(chars(a).alias("a"), chars(b).alias("b"))
+
+    return _then(common(least, lambda x, n: F.substring(x, F.lit(1), n)), lambda start: _then(common(least - start, lambda x, n: F.right(x, n)), lambda end: cut(start, end)))
+
+
+def share_segments(a: Column, b: Column, most: int = EDITS, segments: int = 12) -> Column:
+    """Whether ``b`` holds all but ``most`` of the equal segments of ``a``, as it must within so many edits."""
+    at = lambda i: F.floor(F.length(a) * i / segments).cast("int")
+    held = [F.contains(b, F.substring(a, at(i) + 1, at(i + 1) - at(i))).cast("int") for i in range(segments)]
+    return reduce(lambda x, y: x + y, held) >= segments - most
+
+
 def within_edits(a: Column, b: Column, most: int = EDITS) -> Column:
     """Whether two arrays of characters are at most ``most`` edits apart (0 to 25; both longer than it).
 
@@ -60,9 +95,7 @@ def within_edits(a: Column, b: Column, most: int = EDITS) -> Column:
         moved = F.shiftright(s["flat"], 1)
         return F.struct(s["less"].bitwiseOR(moved.bitwiseOR(s["more"]).bitwiseXOR(full)).alias("up"), moved.bitwiseAND(s["more"]).alias("down"), edits.alias("edits"))
 
-    # A one-element transform gives an intermediate value a name, so that it is computed once.
-    then = lambda value, f: F.get(F.transform(F.array(value), f), F.lit(0))
-    step = lambda state, i: then(then(then(column(state, i), with_flat), with_rows), ended)
+    step = lambda state, i: _then(_then(_then(column(state, i), with_flat), with_rows), ended)
     start = F.struct(number(((1 << (most + 1)) - 1) << (width - most - 1)).alias("up"), number(0).alias("down"), F.lit(most).alias("edits"))
     edits = F.aggregate(F.sequence(F.lit(0), n - 1), start, step, lambda s: s["edits"])
     return F.when(F.abs(m - n) > most, False).otherwise(edits <= most)
@@ -88,35 +121,54 @@ def _lines(docs: DataFrame) -> DataFrame:
     return split.where(F.length(F.trim("line")) >= SHORTEST)
 
 
-def _near_lines(lines: DataFrame, first: DataFrame) -> DataFrame:
-    """Hashes (``near``) of lines that an earlier, different line is within ``EDITS`` edits of."""
+#: Two hashes of a line, which together tell all lines apart.
+_HASHES = {"h1": F.xxhash64, "h2": F.hash}
+_HERE = ("doc_id", "doc", "place")
+
+
+def _near_lines(lines: DataFrame) -> DataFrame:
+    """Hashes of lines that an earlier, different line is within ``EDITS`` edits of."""
     keyed = lines.select(F.xxhash64("line").alias("id"), F.explode(segment_keys(F.col("line"))).alias("key"))
     same_key = Window.partitionBy("key")
-    met = keyed.withColumn("low", F.min("id").over(same_key)).withColumn("high", F.max("id").over(same_key)).where(
-        "low < high").select("key", "id").distinct()
-    met = stored(met)
+    met = stored(keyed.withColumn("low", F.min("id").over(same_key)).withColumn("high", F.max("id").over(same_key)).where(
+        "low < high").select("key", "id").distinct())
     texts = lines.withColumn("id", F.xxhash64("line")).join(bounded_broadcast(met.select("id").distinct()), "id", "left_semi")
-    texts = texts.select("id", F.md5("line").alias("hash"), "line").dropDuplicates(["hash"]).join(first, "hash")
-    chars = F.filter(F.split("line", ""), lambda x: x != "")
-    held = stored(met.join(texts, "id").select("key", "hash", "first", chars.alias("chars")))
-    earlier = (F.col("x.key") == F.col("y.key")) & (F.col("y.first") < F.col("x.first")) & within_edits(F.col("x.chars"), F.col("y.chars"))
-    return held.alias("x").join(held.alias("y"), earlier, "left_semi").select(F.col("hash").alias("near")).distinct()
+    texts = texts.groupBy("id", "line").agg(F.min(F.struct(*_HERE)).alias("first"))
+    held = stored(met.join(texts, "id"))
+    x, y = F.col("x.line"), F.col("y.line")
+    near = F.when((F.abs(F.length(x) - F.length(y)) <= EDITS) & share_segments(x, y), _then(differing_parts(x, y), lambda s: within_edits(s["a"], s["b"])))
+    earlier = (F.col("x.key") == F.col("y.key")) & (F.col("y.first") < F.col("x.first")) & near
+    return held.alias("x").join(held.alias("y"), earlier, "left_semi").select(*(f("line").alias(f"near_{h}") for h, f in _HASHES.items())).distinct()
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """Per document with lines to remove: ``of_id``, ``of_doc``, their ``places`` from 0, and how many are only ``near``."""
     lines = _lines(docs)
-    hashed = lines.select("doc_id", "doc", "place", F.md5("line").alias("hash"))
-    here = F.struct("doc_id", "doc", "place")
-    first = stored(hashed.groupBy("hash").agg(F.min(here).alias("first")))
-    known = first.join(_near_lines(lines, first), F.col("hash") == F.col("near"), "left")
-    gone = hashed.join(known, "hash").where(F.col("near").isNotNull() | (F.col("first") != here))
+    hashed = lines.select(*_HERE, *(f("line").alias(h) for h, f in _HASHES.items()))
+    first = hashed.groupBy(*_HASHES).agg(F.min(F.struct(*_HERE)).alias("first"))
+    near = stored(_near_lines(lines))
+    known = first.join(bounded_broadcast(near), (F.col("h1") == F.col("near_h1")) & (F.col("h2") == F.col("near_h2")), "left")
+    is_first, is_near = F.col("first") == F.struct(*_HERE), F.col("near_h1").isNotNull()
+    gone = hashed.join(known, [*_HASHES]).where(is_near | ~is_first)
     return gone.groupBy(F.col("doc_id").alias("of_id"), F.col("doc").alias("of_doc")).agg(
-        F.collect_set("place").alias("places"), F.count_distinct(F.when(F.col("near").isNotNull() & (F.col("first") == here), F.col("place"))).alias("near"))
+        F.collect_set("place").alias("places"), F.count_distinct(F.when(is_near & is_first, F.col("place"))).alias("near"))
+
+
+def _cleaned(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``text`` replaced, and ``__lines``, ``__removed`` and ``__near`` added."""
+    gone = repeated_lines(docs.select("doc_id", "text")).select(*(F.col(c).alias(f"__{c}") for c in ("of_id", "of_doc", "places", "near")))
+    joined = docs.withColumn("__doc", F.xxhash64("doc_id", "text")).join(
+        gone, F.col("doc_id").eqNullSafe(F.col("__of_id")) & (F.col("__doc") == F.col("__of_doc")), "left")
+    split = joined.withColumn("__all", F.split("text", "\n"))
+    stay = split.withColumn("__stay", F.when(F.col("__places").isNotNull(), F.array_except(F.sequence(F.lit(0), F.size("__all") - 1), F.col("__places"))))
+    text = F.when(F.col("__places").isNull(), F.col("text")).otherwise(F.array_join(F.transform("__stay", lambda i: F.get("__all", i)), "\n"))
+    count = lambda c: F.coalesce(c, F.lit(0)).cast("long")
+    return stay.select(*(text.alias(c) if c == "text" else F.col(c) for c in docs.columns), count(F.size("__all")).alias("__lines"),
+                       count(F.size("__places")).alias("__removed"), count(F.col("__near")).alias("__near"))
 
 
 def dedup_lines(docs: DataFrame) -> DataFrame:
-    """``docs`` without the lines that repeat an earlier one.
+    """Each text without the lines that repeat an earlier one.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Returns per row
     ``doc_id``, ``text`` without those lines, ``n_lines`` (before), ``n_removed`` and
@@ -125,12 +177,10 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
     nearer the start of one text.  Rows that repeat both id and text keep the same lines;
     a null text stays null.
     """
-    gone = repeated_lines(docs.select("doc_id", "text"))
-    joined = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("doc")).join(
-        gone, F.col("doc_id").eqNullSafe(F.col("of_id")) & (F.col("doc") == F.col("of_doc")), "left")
-    lines = F.split("text", "\n")
-    stay = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("places"))
-    parts = joined.withColumn("lines", lines).withColumn("stay", F.when(F.col("places").isNotNull(), stay))
-    text = F.when(F.col("places").isNull(), F.col("text")).otherwise(F.array_join(F.transform("stay", lambda i: F.get("lines", i)), "\n"))
-    return parts.select("doc_id", text.alias("text"), F.coalesce(F.size("lines"), F.lit(0)).cast("long").alias("n_lines"),
-                        F.coalesce(F.size("places"), F.lit(0)).cast("long").alias("n_removed"), F.coalesce("near", F.lit(0)).cast("long").alias("n_near"))
+    return _cleaned(docs.select("doc_id", "text")).select(
+        "doc_id", "text", F.col("__lines").alias("n_lines"), F.col("__removed").alias("n_removed"), F.col("__near").alias("n_near"))
+
+
+def without_repeated_lines(docs: DataFrame) -> DataFrame:
+    """``docs`` with its own columns and cleaned texts, less the rows that have no other lines left."""
+    return _cleaned(docs).where((F.col("__removed") == 0) | (F.trim("text") != "")).select(*docs.columns)
