@@ -60,6 +60,8 @@ def main(argv: list[str] | None = None) -> None:
     dash.add_argument("--rounds", type=int, help="stop after this many refreshes")
 
     args = parser.parse_args(argv)
+    if args.command == "dashboard" and not (3 <= args.every <= 30 and 5 <= args.recent <= 100):
+        parser.error("--every takes 3 to 30 and --recent takes 5 to 100")
     spark = build_session(app_name=f"shopstream-{args.command}")
 
     if args.command == "pipeline":
@@ -79,10 +81,9 @@ def main(argv: list[str] | None = None) -> None:
         def show(panels):
             for name, df in panels.items():
                 print(f"== {name}")
-                df.show(args.recent if name == "recent_orders" else 30, truncate=False)
+                overview.show_all(df)
 
-        overview.refresh_dashboard(spark, args.tables, show, min(max(args.every, 3.0), 30.0),
-                                   args.rounds, min(max(args.recent, 5), 100))
+        overview.refresh_dashboard(spark, args.tables, show, args.every, args.rounds, args.recent)
     else:
         from shopstream.operators.generate import order_stream
         from shopstream.sources.tables import load_named

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shopstream.schemas import ORDER_FIELDS, ORDER_SCHEMA
 
 # Jackson options of the decoder: 'NaN' (bare or quoted) reads as NaN.
-DECODE_OPTIONS = {"allowNonNumericNumbers": "true", "mode": "PERMISSIVE"}
+DECODE_OPTIONS = {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false", "mode": "PERMISSIVE"}
 
 
 def payload_text(value: Column) -> Column:
@@ -16,19 +16,35 @@ def payload_text(value: Column) -> Column:
     return value.cast("string")
 
 
+def _whole_object(value: Column, kind: str) -> Column:
+    """A value that is one complete JSON object, read as ``kind``; else null.
+
+    The parser stops at the end of an object and would accept text after it.  As
+    a field of an outer object, with another field to follow, it has to be whole.
+    """
+    wrapped = F.concat(F.lit('{"d":'), payload_text(value), F.lit(',"end":1}'))
+    return F.from_json(wrapped, f"d {kind}, end int", DECODE_OPTIONS).getField("d")
+
+
 def decode_payload(value: Column) -> Column:
     """Parse a message value into the order struct.
 
     Names match case-sensitively; extra fields are ignored; a mistyped field
-    alone becomes null; a number in a text field keeps its JSON text.  Bad JSON
-    gives a struct whose ``order_id`` is null.
+    alone becomes null; a number in a text field becomes text.  Anything but one
+    complete JSON object gives null.
     """
-    return F.from_json(payload_text(value), ORDER_SCHEMA, DECODE_OPTIONS)
+    return _whole_object(value, ORDER_SCHEMA.simpleString())
+
+
+def order_fields(order: str) -> list[Column]:
+    """The columns of a decoded order; an infinite amount becomes null."""
+    amount = F.col(f"{order}.amount")
+    return [(F.when(F.abs(amount) != float("inf"), amount) if f == "amount" else F.col(f"{order}.{f}")).alias(f) for f in ORDER_FIELDS]
 
 
 def payload_fields(value: Column) -> Column:
     """Top-level fields of a value that is one JSON object, as a text map; else null."""
-    return F.from_json(payload_text(value), "map<string,string>", DECODE_OPTIONS)
+    return _whole_object(value, "map<string,string>")
 
 
 def encode_key(order_id: Column) -> Column:

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 # optional fraction, optional 'Z' or numeric UTC offset.
 ISO_DATETIME_PATTERN = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}"
-    r"(\.[0-9]+)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?$"
+    r"(\.[0-9]+)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?\z"
 )
-_HAS_ZONE = r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"
+_HAS_ZONE = r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)\z"
 
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND

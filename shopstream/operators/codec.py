@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.functions.codec import decode_payload, encode_key, encode_payload, payload_fields
+from shopstream.functions.codec import decode_payload, encode_key, encode_payload, order_fields, payload_fields
 from shopstream.functions.timeparse import parse_event_time, utc_hour
 from shopstream.schemas import ORDER_FIELDS
 
@@ -35,7 +35,7 @@ def decode_orders(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         *keep,
     )
     return kept.select(
-        *[F.col(f"d.{f}").alias(f) for f in ORDER_FIELDS],
+        *order_fields("d"),
         "kafka_ingest_time",
         parse_event_time(F.col("d.timestamp")).alias("event_time"),
         *keep,
@@ -55,7 +55,7 @@ def decode_all(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
     is_row = F.col("d.order_id").isNotNull()
     return decoded.select(
-        *[F.col(f"d.{f}").alias(f) for f in ORDER_FIELDS],
+        *order_fields("d"),
         "kafka_ingest_time",
         F.when(is_row, parse_event_time(F.col("d.timestamp"))).alias("event_time"),
         is_row.alias("is_row"),

@@ -1,7 +1,7 @@
 """The batch report set and the dashboard refresh, as jobs.
 
-Both gather several reports; each report stays a distributed DataFrame and
-only its (small) result is shown or counted.
+Both gather several reports; each report stays a distributed DataFrame, and
+its rows are returned as JSON beside the report's name.
 """
 
 from __future__ import annotations
@@ -15,7 +15,14 @@ from shopstream.sources.tables import load_named
 
 
 def _panel(name: str, df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("report"), "rows")
+    """A report's rows as ``report``, ``place`` (rises in the report's order) and ``row`` (JSON)."""
+    return df.select(F.lit(name).alias("report"), F.monotonically_increasing_id().alias("place"),
+                     F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("row"))
+
+
+def show_all(df: DataFrame) -> None:
+    """Print every row of a report, whatever their number."""
+    df.show(max(df.count(), 1), truncate=False)
 
 
 def _stack(panels: list[DataFrame]) -> DataFrame:
@@ -41,12 +48,12 @@ def batch_report_set(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]
 
 
 def batch_reports(spark: SparkSession, base_dir: str, show: bool = False) -> DataFrame:
-    """The batch report set; prints each report when ``show``; returns rows per report."""
+    """The batch report set; prints each report in full when ``show``; returns their rows."""
     parts = batch_report_set(spark, base_dir)
     if show:
         for name, df in parts.items():
             print(f"== {name}")
-            df.show(truncate=False)
+            show_all(df)
     return _stack([_panel(name, df) for name, df in parts.items()])
 
 
@@ -67,7 +74,7 @@ def dashboard_panels(spark: SparkSession, base_dir: str, recent: int = 20) -> di
 
 
 def dashboard_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One dashboard refresh: every panel recomputed; returns rows per panel."""
+    """One dashboard refresh: every panel recomputed; returns the panels' rows."""
     return _stack([_panel(name, df) for name, df in dashboard_panels(spark, base_dir).items()])
 
 

@@ -119,7 +119,7 @@ def _window_stream(spark: SparkSession, messages: DataFrame, root: str, mode: st
 
 def _topic_messages(spark: SparkSession, path: str, **options: str) -> DataFrame:
     records = read_order_stream(spark, "parquet", path, **options)
-    return decode_all(records).withColumn("arrival", F.col("kafka_ingest_time"))
+    return decode_all(records, keep=("partition",)).withColumn("arrival", F.col("kafka_ingest_time"))
 
 
 def silver_stream(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
@@ -160,8 +160,9 @@ def silver_upsert(spark: SparkSession, base_dir: str, target: str | None = None)
     """Merge each batch's changed windows into the window table by (window_start, category)."""
     use_utc(spark)
     root = target or work_path(spark, "silver_upsert")
-    query, _ = _window_stream(spark, _topic_messages(spark, _topic_glob(base_dir)), root, "merge")
+    query, sink = _window_stream(spark, _topic_messages(spark, _topic_glob(base_dir)), root, "merge")
     query.awaitTermination()
+    sink.close(spark)
     return current_windows(spark.read.parquet(f"{root}/table"))
 
 
@@ -206,10 +207,11 @@ def live_window_preview(spark: SparkSession, base_dir: str, print_rows: int = 20
     """
     use_utc(spark)
     root = target or work_path(spark, "live_preview")
-    query, _ = start_interval_sink(_topic_messages(spark, _topic_glob(base_dir)), f"{root}/table", None,
+    query, sink = start_interval_sink(_topic_messages(spark, _topic_glob(base_dir)), f"{root}/table", None,
                                    f"{root}/state", "merge", replay.PREVIEW_INTERVAL_MICROS,
                                    trigger=CATCH_UP, print_rows=print_rows)
     query.awaitTermination()
+    sink.close(spark)
     return current_windows(spark.read.parquet(f"{root}/table"))
 
 

@@ -6,8 +6,11 @@ that a live 10-second stream would have dropped.  This sink instead applies the
 live stream's rules to the message-time intervals *inside* each micro-batch
 (``shopstream.operators.replay``), carrying between micro-batches the last
 three intervals' running maxima and the partial totals of windows still open.
-A live run, a catch-up run and a run restarted from its checkpoint therefore
-write the same window table.
+
+An interval is processed only once every topic partition has moved past it;
+until then its messages wait in the sink's state.  So the table is the same
+however messages are split into micro-batches: live, caught up or restarted,
+cut inside an interval, or with partitions out of step.
 
 Writes are keyed by the micro-batch id: a batch that is re-run after a failure
 overwrites its own output and state instead of adding to them, so with the
@@ -25,6 +28,11 @@ from shopstream.operators.windows import WATERMARK_MICROS
 from shopstream.schemas import SILVER_COLUMNS
 
 CARRIED_BATCHES = 3
+# A partition this far behind the newest message is taken for idle, and no longer waited for.
+IDLE_MICROS = 3600 * 1_000_000
+WAITING_SCHEMA = ("arrival timestamp, is_row boolean, event_time timestamp, category string, amount double, "
+                  "quantity int, partition int")
+SEEN_SCHEMA = "partition int, newest timestamp"
 PARTIAL_COLUMNS = ("window_start", "window_end", "category", "_sum", "_n", "_n_amount", "_max", "_units")
 MARKS_SCHEMA = "batch_start timestamp, batch long, g timestamp"
 OPEN_SCHEMA = ("window_start timestamp, window_end timestamp, category string, _sum double, _n long, "
@@ -66,7 +74,8 @@ class IntervalWindowSink:
     """``foreachBatch`` sink writing one-minute category windows by message-time batches.
 
     The input stream carries every message as ``decode_all`` gives it (order
-    fields, ``event_time``, ``is_row``) plus ``arrival``.  ``mode="append"``
+    fields, ``event_time``, ``is_row``) plus ``arrival`` and, if the topic has
+    several, its ``partition``.  ``mode="append"``
     writes each window once, when the watermark of its interval closes it;
     ``mode="merge"`` writes the changed windows' running totals every batch
     (read them with :func:`shopstream.streaming.sinks.current_windows`) and,
@@ -132,20 +141,47 @@ class IntervalWindowSink:
 
     # ------------------------------------------------------------------ batches
     def __call__(self, batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        prev = self._last_epoch(spark, epoch)
+        self._process(batch, epoch, self._last_epoch(batch.sparkSession, epoch))
+
+    def _complete(self, batch: DataFrame | None, epoch: int, prev: int | None, spark: SparkSession) -> DataFrame:
+        """Messages of the intervals that no partition can add to any more; the rest go to the state.
+
+        Without a batch, after the last one, that is all that waited.
+        """
+        waiting = self._load(spark, "waiting", WAITING_SCHEMA, prev)
+        if batch is None:
+            return waiting
+        if "partition" not in batch.columns:
+            batch = batch.withColumn("partition", F.lit(0))
+        batch = batch.select(*waiting.columns).persist()
+        try:
+            seen = self._load(spark, "seen", SEEN_SCHEMA, prev).unionByName(
+                batch.select("partition", F.col("arrival").alias("newest"))).groupBy("partition").agg(F.max("newest").alias("newest"))
+            self._save(seen, "seen", epoch)
+            seen = self._load(spark, "seen", SEEN_SCHEMA, epoch).select(F.unix_micros("newest").alias("t"))
+            newest = seen.agg(F.max("t")).first()[0] or 0
+            slowest = seen.where(F.col("t") >= newest - IDLE_MICROS).agg(F.min("t")).first()[0] or 0
+            passed = F.unix_micros("arrival") < F.lit(slowest - slowest % self.interval_micros)
+            self._save(waiting.unionByName(batch).withColumn("passed", F.coalesce(passed, F.lit(True))), "read", epoch)
+        finally:
+            batch.unpersist()
+        read = spark.read.parquet(f"{self.state}/read/epoch={epoch}")
+        self._save(read.where(~F.col("passed")).drop("passed"), "waiting", epoch)
+        return read.where("passed").drop("passed")
+
+    def _process(self, batch: DataFrame | None, epoch: int, prev: int | None, spark: SparkSession | None = None) -> None:
+        spark = spark or batch.sparkSession
         marks = self._load(spark, "marks", MARKS_SCHEMA, prev)
         open_windows = self._load(spark, "open", OPEN_SCHEMA, prev)
+        final, batch = batch is None, self._complete(batch, epoch, prev, spark)
 
         carried = marks.select(F.col("batch_start").alias("arrival"), F.lit(False).alias("is_row"),
                                F.col("g").alias("event_time"))
         latest = marks.agg(F.max("batch_start"), F.min("batch")).first() if prev is not None else (None, None)
-        source = batch.persist()
-        batch = source
         if latest[0] is not None:
-            # A record stamped before the last interval already processed joins that interval,
-            # as it would join the current batch of a live stream.
-            batch = batch.withColumn("arrival", F.greatest(F.col("arrival"), F.lit(latest[0])))
+            # A message of a partition taken for idle joins the next interval, as in a live stream.
+            after = F.timestamp_micros(F.unix_micros(F.lit(latest[0])) + F.lit(self.interval_micros))
+            batch = batch.withColumn("arrival", F.greatest(F.col("arrival"), after))
         offset = (latest[1] - 1) if latest[1] is not None else 0
         arrivals = batch.select("arrival", "is_row", "event_time").unionByName(carried)
         plan = replay.batch_plan(arrivals, self.interval_micros)
@@ -157,7 +193,8 @@ class IntervalWindowSink:
             fresh = _partials(replay.counted_rows(tagged)).persist()
             last = plan.agg(F.max_by(F.struct("g_prev1", "g"), "batch").alias("m")).first()["m"]
             merged = _combine(fresh.unionByName(open_windows.select(*PARTIAL_COLUMNS))).persist()
-            closes = self._closes(None if last is None else last["g_prev1"])
+            # The next interval's rows are late below G(n-1) - delay; after the last one, G(n) closes windows.
+            closes = self._closes(None if last is None else last["g" if final else "g_prev1"])
             if self.mode == "append":
                 self._write_closed(_measures(merged.filter(closes)), epoch)
             else:
@@ -171,13 +208,15 @@ class IntervalWindowSink:
                     "overwrite").parquet(f"{self.table}/epoch={epoch}")
                 if self.print_rows:
                     _measures(changed).orderBy("window_start", "category").show(self.print_rows, truncate=False)
+            if final:
+                return
             # A closed window takes no more rows (they would be late), so it leaves the state.
             still_open = merged.filter(~closes)
             self._save(still_open.select(*PARTIAL_COLUMNS), "open", epoch)
             newest = plan.orderBy(F.col("batch").desc()).limit(CARRIED_BATCHES)
             self._save(newest.select("batch_start", "batch", "g"), "marks", epoch)
         finally:
-            for df in (plan, source, fresh, merged):
+            for df in (plan, fresh, merged):
                 if df is not None:
                     df.unpersist()
 
@@ -189,20 +228,15 @@ class IntervalWindowSink:
         return F.coalesce(F.col("window_end") <= cutoff, F.lit(False))
 
     def close(self, spark: SparkSession) -> None:
-        """After the last batch: emit the windows the final watermark G(last) - delay closes."""
-        if self.mode != "append":
-            return
+        """After a catch-up run: process what waited, and emit the windows that G(last) - delay closes.
+
+        The state stays as the last micro-batch left it, so a later run takes up from
+        there, and its first batch replaces what this wrote.  A Delta table cannot
+        replace a batch's rows; there, later messages close the windows.
+        """
         prev = self._last_epoch(spark, 1 << 62)
-        if prev is None:
-            return
-        marks = self._load(spark, "marks", MARKS_SCHEMA, prev)
-        g_last = marks.agg(F.max_by("g", "batch")).first()[0]
-        open_windows = self._load(spark, "open", OPEN_SCHEMA, prev)
-        closes = self._closes(g_last)
-        epoch = prev + 1
-        self._write_closed(_measures(open_windows.filter(closes)), epoch)
-        self._save(open_windows.filter(~closes).select(*PARTIAL_COLUMNS), "open", epoch)
-        self._save(marks, "marks", epoch)
+        if prev is not None and self.fmt != "delta":
+            self._process(None, prev + 1, prev, spark)
 
 
 def read_windows(spark: SparkSession, table: str, fmt: str = "parquet") -> DataFrame:

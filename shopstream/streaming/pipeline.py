@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -82,7 +83,7 @@ def start_pipeline(spark: SparkSession, base_dir: str, source_format: str = "kaf
     queries = [write_bronze(decode_orders(records()), paths.bronze, paths.bronze_checkpoint, fmt, trigger)]
     sink = None
     if window_sink == "message_time":
-        messages = decode_all(records()).withColumn("arrival", F.col("kafka_ingest_time"))
+        messages = decode_all(records(), keep=("partition",)).withColumn("arrival", F.col("kafka_ingest_time"))
         query, sink = start_interval_sink(messages, paths.silver, paths.silver_checkpoint,
                                           f"{paths.base_dir}/state/aggregated", trigger=trigger, fmt=fmt)
         queries.append(query)
@@ -98,27 +99,24 @@ def start_pipeline(spark: SparkSession, base_dir: str, source_format: str = "kaf
 
 def run_until_any_stops(spark: SparkSession, queries: list[StreamingQuery],
                         timeout_seconds: float | None = None) -> None:
-    """Block until one query ends (or the timeout passes), then stop them all.
+    """Block until one of ``queries`` ends (or the timeout passes), then stop them all.
 
-    An interrupt (Ctrl+C) also stops every query.  A failed query's error is
-    raised after the others are stopped.
+    Other queries of the session play no part.  An interrupt (Ctrl+C) also stops
+    every query.  A failed query's error is raised after the others are stopped.
     """
-    error = None
+    until = None if timeout_seconds is None else time.monotonic() + timeout_seconds
     try:
-        if timeout_seconds is None:
-            spark.streams.awaitAnyTermination()
-        else:
-            spark.streams.awaitAnyTermination(int(timeout_seconds * 1000))
+        while all(q.isActive for q in queries) and (until is None or time.monotonic() < until):
+            time.sleep(0.2)
     except KeyboardInterrupt:
         pass
-    except Exception as exc:
-        error = exc
-    finally:
-        for q in queries:
-            if q.isActive:
-                q.stop()
-    if error is not None:
-        raise error
+    failed = [q.exception() for q in queries]
+    for q in queries:
+        if q.isActive:
+            q.stop()
+    for error in failed:
+        if error is not None:
+            raise error
 
 
 def await_all(queries: list[StreamingQuery]) -> None:

@@ -23,8 +23,6 @@ def spark(tmp_path_factory):
     )
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        ckpt = str(tmp_path_factory.mktemp("checkpoints"))
-        session.sparkContext.setCheckpointDir(ckpt)
-        session.conf.set("spark.checkpoint.dir", ckpt)
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     yield session
     session.stop()

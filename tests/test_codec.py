@@ -200,3 +200,13 @@ def test_published_rows_decode_back(spark, data_dir):
     bronze = load_named(spark, base, "bronze_orders").select(*ORDER_FIELDS)
     assert_same_rows(spark_rows(back), spark_rows(bronze))
     assert records.filter(F.col("topic") != "orders").count() == 0
+
+
+def test_only_one_complete_object_is_an_order(spark):
+    # Made-up payloads, deliberately malformed.
+    bad = ['{"order_id":"a"} junk', '{"order_id":"a"}{"order_id":"b"}', '{"order_id":"a"}]', "{'order_id':'a'}"]
+    good = ['{"order_id":"a","amount":"Infinity"}', ' {"order_id":"a","amount":"-INF"} ', '{"order_id":"a","amount":1.5}']
+    records = spark.createDataFrame([(bytearray(x.encode()), i) for i, x in enumerate(bad + good)], "value binary, offset int").withColumn(
+        "timestamp", F.current_timestamp())
+    got = {r.offset: r.amount for r in decode_orders(records, keep=("offset",)).collect()}
+    assert got == {4: None, 5: None, 6: 1.5}

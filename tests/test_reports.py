@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from shopstream.functions.money import currency
 from shopstream.operators import quality, reports, silver_reports
+from shopstream.plans import overview
 from shopstream.schemas import BRONZE_SCHEMA, CATALOG_SCHEMA, SILVER_SCHEMA
+from shopstream.sources.tables import load_named
 
 T0 = dt.datetime(2024, 1, 15, 10, 0)
 NAN = float("nan")
@@ -180,3 +182,21 @@ def test_histogram_survives_extreme_amounts(spark):
 def test_histogram_with_infinite_amount_does_not_fail(spark):
     df = bronze(spark, [dict(amount=float("inf"), category="a"), dict(amount=5.0, category="a")])
     assert reports.amount_histogram(df).count() >= 1
+
+
+def test_report_set_holds_the_single_reports(spark, data_dir):
+    base = f"{data_dir}/odd"
+    for stacked, parts in ((overview.batch_reports(spark, base), overview.batch_report_set(spark, base)),
+                           (overview.dashboard_refresh(spark, base), overview.dashboard_panels(spark, base))):
+        rows = stacked.orderBy("report", "place").collect()
+        assert {r.report for r in rows} == set(parts)
+        for name, df in parts.items():
+            if name != "preview_rows":  # any ten rows
+                assert [r.row for r in rows if r.report == name] == [
+                    r[0] for r in df.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).collect()], name
+
+
+def test_preview_rows_are_rows_of_the_table(spark, data_dir):
+    bronze = load_named(spark, f"{data_dir}/odd", "bronze_orders")
+    preview = reports.preview_rows(bronze, 10)
+    assert preview.count() == 10 and preview.exceptAll(bronze).count() == 0

@@ -5,12 +5,15 @@ import os
 import shutil
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from shopstream.operators import replay
-from shopstream.operators.codec import decode_orders
+from shopstream.operators.codec import decode_all, decode_orders
 from shopstream.plans import streams
 from shopstream.sources.tables import load_named
+from shopstream.streaming.interval_sink import IntervalWindowSink, read_windows
+from shopstream.streaming.pipeline import run_until_any_stops
 from shopstream.streaming.sinks import current_windows, silver_windows_stream, upsert_windows
 from tests.frames import assert_same_rows, spark_rows
 
@@ -88,3 +91,59 @@ def test_pipeline_quarantine_sink(spark, data_dir, tmp_path):
     want = decode_rejects(load_named(spark, base, "order_messages"))
     assert_same_rows(spark_rows(got.select("partition", "offset", "reason")),
                      spark_rows(want.select("partition", "offset", "reason")))
+
+
+def _messages(spark, base):
+    records = load_named(spark, base, "order_messages")
+    return decode_all(records, keep=("partition", "offset")).withColumn("arrival", F.col("kafka_ingest_time")).persist()
+
+
+@pytest.mark.parametrize("mode", ["append", "merge"])
+def test_window_table_does_not_depend_on_how_messages_are_split(spark, data_dir, tmp_path, mode):
+    messages = _messages(spark, f"{data_dir}/odd")
+    second = F.unix_seconds("arrival")
+    first, last = messages.agg(F.min(second), F.max(second)).first()
+    third = (last - first) // 3
+    splits = {
+        "whole": [F.lit(True)],
+        # Cuts that fall inside a 10-second interval.
+        "cut": [second < first + third + 3, second.between(first + third + 3, first + 2 * third + 7), second > first + 2 * third + 7],
+        # Partition 0 is read ten minutes ahead of the others.
+        "apart": [second < first + third + F.when(F.col("partition") == 0, 600).otherwise(0),
+                  second >= first + third + F.when(F.col("partition") == 0, 600).otherwise(0)],
+    }
+    tables = {}
+    for name, parts in splits.items():
+        sink = IntervalWindowSink(str(tmp_path / name / "table"), str(tmp_path / name / "state"), mode)
+        for epoch, part in enumerate(parts):
+            sink(messages.where(part), epoch)
+        sink.close(spark)
+        table = str(tmp_path / name / "table")
+        tables[name] = spark_rows(read_windows(spark, table) if mode == "append" else current_windows(spark.read.parquet(table)))
+    assert tables["whole"]
+    assert_same_rows(tables["cut"], tables["whole"])
+    assert_same_rows(tables["apart"], tables["whole"])
+
+
+def test_one_ended_query_stops_the_others_only(spark, tmp_path):
+    def start(name):
+        return spark.readStream.format("rate").load().writeStream.format("noop").option(
+            "checkpointLocation", str(tmp_path / name)).start()
+
+    earlier = start("earlier")
+    earlier.stop()
+    a, b = start("a"), start("b")
+    run_until_any_stops(spark, [a, b], timeout_seconds=None if not a.isActive else 1)
+    assert not a.isActive and not b.isActive
+    a, b = start("c"), start("d")
+    a.stop()
+    run_until_any_stops(spark, [a, b])
+    assert not b.isActive
+
+
+def test_application_counts(spark, data_dir, tmp_path):
+    base = f"{data_dir}/odd"
+    counts = {r.table: r.rows for r in streams.order_stream_app(spark, base, target=str(tmp_path / "app")).collect()}
+    _, tagged = streams._topic_replay(spark, base, replay.SINK_INTERVAL_MICROS)
+    assert counts == {"bronze": decode_orders(load_named(spark, base, "order_messages")).count(),
+                      "silver": replay.appended_windows(tagged).count()}
