@@ -105,7 +105,7 @@ class _Reader(HTMLParser):
 
     def _tag(self, tag: str) -> None:
         if tag == "br":
-            self.parts.append(Part("br", self.block, " "))
+            self.parts.append(Part("br", self.block, " ", 0, self.open[-1].article, self.open[-1].other))
         else:
             self.block += tag not in INLINE
             self.parts.append(Part())

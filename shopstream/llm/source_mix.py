@@ -65,7 +65,8 @@ def _plan(sizes: DataFrame, weights: tuple[float, ...], share: float, most: floa
         F.col("of"), "source_size", "target", "whole", "chance", best.alias("seed")))
 
 
-_COPIES = F.col("whole") + F.when(_draw(F.col("seed")) < F.col("chance"), 1).otherwise(0)
+def _copies() -> Column:
+    return F.col("whole") + F.when(_draw(F.col("seed")) < F.col("chance"), 1).otherwise(0)
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE, most: float = MOST_REPEATS) -> DataFrame:
@@ -79,7 +80,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: fl
     sizes = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
     plan = _plan(sizes, weights, share, most)
     return sizes.join(plan, F.col("source").eqNullSafe(F.col("of"))).select(
-        "doc_id", "size", "source_size", "target", _COPIES.cast("long").alias("copies"), (_COPIES * F.col("size")).cast("long").alias("taken"))
+        "doc_id", "size", "source_size", "target", _copies().cast("long").alias("copies"), (_copies() * F.col("size")).cast("long").alias("taken"))
 
 
 def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE, most: float = MOST_REPEATS) -> DataFrame:
@@ -87,4 +88,4 @@ def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share
     held = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.struct("*").alias("row"))
     plan = _plan(stored(held.select("doc_id", "source", "size")), weights, share, most)
     return held.join(plan, F.col("source").eqNullSafe(F.col("of"))).select(
-        F.explode(F.array_repeat("row", _COPIES.cast("int"))).alias("row")).select("row.*")
+        F.explode(F.array_repeat("row", _copies().cast("int"))).alias("row")).select("row.*")
