@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 TRAINING_PAGES = 400
 TRAINING_CHARS = 50_000
-TAG_COSTS = (2.0, 1.0, 0.5, 0.25, 0.1, 0.02)
+TAG_COSTS = (0.5, 0.25, 0.1, 0.02)
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr br".split())
