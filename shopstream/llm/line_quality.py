@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopstream.llm.samples import least_hashed
 from shopstream.llm.text_arrays import flat, slices, span_hashes, words
 
 TRAINING_DOCS = 4000
@@ -124,12 +125,12 @@ def fit_quality_model(labelled: DataFrame, most: int = TRAINING_DOCS) -> Quality
     """Fit on at most ``most`` labelled documents, taken whole, of at most ``TRAINING_CHARS`` characters.
 
     ``labelled`` needs ``text`` and ``quality`` (0 or 1); rows with a null label don't count.
-    The sample is the least hashes of the texts, with half its room for each label.
+    The sample is the distinct texts of least hashes, with half its room for each label.
     """
     text = F.coalesce("text", F.lit(""))
-    known = labelled.where(F.col("quality").isin(0, 1) & (F.length(text) <= TRAINING_CHARS)).select(F.col("quality").cast("int"), F.xxhash64("text").alias("draw"), text.alias("text"))
-    rows = [r for label in (0, 1) for r in known.where(F.col("quality") == label).orderBy("draw", "text").limit(most // 2).collect()]
-    labels = np.array([r["quality"] for r in rows], np.float64)
+    known = labelled.where(F.col("quality").isin(0, 1) & (F.length(text) <= TRAINING_CHARS))
+    rows = least_hashed(known.select(F.col("quality").cast("int").alias("label"), text.alias("text")), most)
+    labels = np.array([r["label"] for r in rows], np.float64)
     if len(set(labels)) < 2:
         return QualityModel(np.zeros(3 * FEATURES), np.zeros((2, 2)), (0.0, 3.0 if labels.all() else -3.0))
     features, size, first = line_features(pa.array([r["text"] for r in rows], pa.large_string()))

@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopstream.llm.samples import least_hashed
+
 TRAINING_PAGES = 400
 TRAINING_CHARS = 50_000
 TAG_COSTS = (0.5, 0.25, 0.1, 0.02)
@@ -148,11 +150,11 @@ def _joined(parts: Iterator[Part]) -> str:
 def fit_weights(pages: DataFrame, most: int = TRAINING_PAGES) -> Weights:
     """Weights from at most ``most`` pages that mark their article, of at most ``TRAINING_CHARS`` characters.
 
-    The sample is the least hashes of the pages.  Without such pages every word scores 1.
+    The sample is the distinct pages of least hashes.  Without such pages every word scores 1.
     """
     marked = pages.where((F.length("html") <= TRAINING_CHARS) & F.col("html").rlike(r"(?i)<article|<main|role=.main|articleBody"))
-    rows = marked.select("html", F.xxhash64("html").alias("draw")).orderBy("draw", "html").limit(most).collect()
-    read = [page_parts(r["html"]) for r in rows]
+    rows = least_hashed(marked.select(F.lit("page").alias("label"), F.col("html").alias("text")), most)
+    read = [page_parts(r["text"]) for r in rows]
     inside, outside = Counter(), Counter()
     for part in (p for parts in read for p in parts if p.kind and not p.other):
         (inside if part.article else outside)[part.kind] += part.words
