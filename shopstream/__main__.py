@@ -11,10 +11,10 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from shopstream.plans import overview, reports, streams, topic
+from shopstream.plans import maintenance, overview, reports, streams, topic
 from shopstream.session import build_session
 
-JOB_MODULES = (topic, reports, streams, overview)
+JOB_MODULES = (topic, reports, streams, overview, maintenance)
 
 
 def _jobs() -> dict:

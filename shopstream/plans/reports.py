@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.operators import history, quality, reports, silver_reports
+from shopstream.operators import customers, history, quality, reports, silver_reports
 from shopstream.operators.windows import silver_backfill as rebuild_windows
 from shopstream.operators.windows import windowed_revenue as minute_windows
 from shopstream.schemas import BRONZE_SCHEMA, SILVER_SCHEMA
@@ -211,3 +211,23 @@ def category_mix_shift(spark: SparkSession, base_dir: str) -> DataFrame:
 def user_concentration(spark: SparkSession, base_dir: str) -> DataFrame:
     """Orders, buyers and the busiest buyer's share per ingest day."""
     return reports.user_concentration(_bronze(spark, base_dir))
+
+
+def clean_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per order message, its category spelled as in the catalog."""
+    return customers.clean_orders(_bronze(spark, base_dir), load_named(spark, base_dir, "product_catalog"))
+
+
+def refund_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of orders per category and event day that a later event cancels."""
+    return customers.refund_rate(_bronze(spark, base_dir), load_named(spark, base_dir, "order_status_events"))
+
+
+def buyer_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Buyers by month of first order, and how many order again in each later month."""
+    return customers.buyer_cohorts(_bronze(spark, base_dir))
+
+
+def bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of products with common buyers."""
+    return customers.bought_together(_bronze(spark, base_dir))

@@ -105,8 +105,20 @@ CATALOG_SCHEMA = T.StructType(
     ]
 )
 
+# Later changes of an order's status, sent as events of their own.
+STATUS_EVENT_SCHEMA = T.StructType(
+    [
+        T.StructField("order_id", T.StringType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("event_time", T.TimestampType()),
+        T.StructField("kafka_ingest_time", T.TimestampType()),
+    ]
+)
+
 TABLE_SCHEMAS = {
     "order_messages": TOPIC_SCHEMA,
+    "archived_messages": TOPIC_SCHEMA,
+    "order_status_events": STATUS_EVENT_SCHEMA,
     "bronze_orders": BRONZE_SCHEMA,
     "silver_windows": SILVER_SCHEMA,
     "bronze_history": HISTORY_SCHEMA,

@@ -8,7 +8,8 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ("order_messages", "bronze_orders", "silver_windows", "bronze_history", "product_catalog")
+TABLES = ("order_messages", "bronze_orders", "silver_windows", "bronze_history", "product_catalog",
+          "archived_messages", "order_status_events")
 
 
 def duckdb_rows(folder: str, sql: str) -> list[tuple]:
