@@ -133,7 +133,11 @@ def fit_quality_model(labelled: DataFrame, most: int = TRAINING_DOCS) -> Quality
     labels = np.array([r["label"] for r in rows], np.float64)
     if len(set(labels)) < 2:
         return QualityModel(np.zeros(3 * FEATURES), np.zeros((2, 2)), (0.0, 3.0 if labels.all() else -3.0))
-    features, size, first = line_features(pa.array([r["text"] for r in rows], pa.large_string()))
+    # A few texts at a time, since reading features takes many times the memory of the text.
+    parts = [line_features(pa.array([r["text"] for r in rows[i : i + 64]], pa.large_string())) for i in range(0, len(rows), 64)]
+    before = np.cumsum([0, *(len(size) for _, size, _ in parts)])
+    features, size = np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts])
+    first = np.concatenate([p[2] + n for p, n in zip(parts, before)])
     line_label = np.repeat(labels, np.diff(np.append(first, len(size))))
     # Both labels weigh the same, however rare one is.
     weight = np.where(line_label == 1, 0.5 / max(line_label.sum(), 1), 0.5 / max((1 - line_label).sum(), 1))
