@@ -33,8 +33,7 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quality score of every document, learned from the labelled ones that aren't held out."""
     docs = load_table(spark, sf_dir, "documents")
-    labels = load_table(spark, sf_dir, "labels").select("doc_id", "quality")
-    model = line_quality.fit_quality_model(docs.select("doc_id", "text").where(~_held_out(3, 1)).join(labels, "doc_id"))
+    model = line_quality.fit_quality_model(docs.where(~_held_out(3, 1)), load_table(spark, sf_dir, "labels"))
     return line_quality.score_quality(docs, model).select("doc_id", _held_out(3, 1).alias("held_out"), "score", "predicted")
 
 

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopstream.llm.samples import least_hashed
 from shopstream.llm.text_arrays import flat, slices
 
 LONGEST_GRAM = 4
@@ -68,23 +69,22 @@ def fit_language_model(docs: DataFrame, most: int = TRAINING_TEXTS) -> LanguageM
     """Fit on at most ``most`` labelled texts, taken whole, of at most ``TRAINING_CHARS`` characters.
 
     ``docs`` needs ``text`` and ``lang``; rows that lack either don't count.  The sample is
-    the least hashes of the texts, so it doesn't depend on the order of rows, with an equal
-    share for each language.
+    the distinct texts of least hashes, so it doesn't depend on the order of rows, with an
+    equal share for each language.
     """
-    known = docs.where(F.col("lang").isNotNull() & F.length("text").between(1, TRAINING_CHARS)).select("lang", F.xxhash64("text").alias("draw"), "text")
-    names = sorted(r[0] for r in known.select("lang").distinct().collect())
+    known = docs.where(F.col("lang").isNotNull() & F.length("text").between(1, TRAINING_CHARS))
+    rows = least_hashed(known.select(F.col("lang").alias("label"), F.xxhash64("text").alias("draw"), "text"), most).collect()
+    rows.sort(key=lambda r: (r["draw"], r["label"]))
+    names = sorted({r["label"] for r in rows})
     if not names:
         return LanguageModel([UNDETERMINED], np.zeros((1 << GRAM_BITS, 1), np.float32), np.ones(1, np.float32))
-    share = max(1, most // len(names))
-    rows = [r for name in names for r in known.where(F.col("lang") == name).orderBy("draw", "text").limit(share).collect()]
-    rows.sort(key=lambda r: (r["draw"], r["text"]))
     texts = pa.array([r["text"] for r in rows], pa.large_string())
     landmarks = presence(texts[:LANDMARKS]).astype(np.float64)
     values, vectors = np.linalg.eigh(landmarks @ landmarks.T)
     useful = values > 1e-6 * values[-1]
     to_space = landmarks.T @ (vectors[:, useful] / np.sqrt(values[useful]))
     z = np.concatenate([presence(texts[i : i + 128]) @ to_space for i in range(0, len(texts), 128)])
-    target = np.array([[r["lang"] == name for name in names] for r in rows], np.float64)
+    target = np.array([[r["label"] == name for name in names] for r in rows], np.float64)
     centre, mean = z.mean(0), target.mean(0)
     solved = np.linalg.solve((z - centre).T @ (z - centre) + RIDGE * len(rows) * np.eye(z.shape[1]), (z - centre).T @ (target - mean))
     return LanguageModel(names, (to_space @ solved).astype(np.float32), (mean - centre @ solved).astype(np.float32))

@@ -121,15 +121,20 @@ def _ascend(gradient, start: np.ndarray, steps: int, rate: float) -> np.ndarray:
     return x
 
 
-def fit_quality_model(labelled: DataFrame, most: int = TRAINING_DOCS) -> QualityModel:
+def fit_quality_model(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCS) -> QualityModel:
     """Fit on at most ``most`` labelled documents, taken whole, of at most ``TRAINING_CHARS`` characters.
 
-    ``labelled`` needs ``text`` and ``quality`` (0 or 1); rows with a null label don't count.
-    The sample is the distinct texts of least hashes, with half its room for each label.
+    ``docs`` needs ``doc_id`` and ``text``, ``labels`` needs ``doc_id`` and ``quality`` (0 or 1);
+    rows with a null label don't count.  The sample is the distinct texts of least hashes, with
+    half its room for each label.  Labels are joined to hashes, and only the sample's texts are fetched.
     """
     text = F.coalesce("text", F.lit(""))
-    known = labelled.where(F.col("quality").isin(0, 1) & (F.length(text) <= TRAINING_CHARS))
-    rows = least_hashed(known.select(F.col("quality").cast("int").alias("label"), text.alias("text")), most)
+    short = docs.where(F.length(text) <= TRAINING_CHARS)
+    known = labels.where(F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").cast("int").alias("label"))
+    sample = least_hashed(short.select("doc_id", F.xxhash64(text).alias("draw")).join(known, "doc_id"), most)
+    # At most ``most`` ids, so they are broadcast.
+    rows = short.select("doc_id", text.alias("text")).join(F.broadcast(sample), "doc_id").dropDuplicates(["label", "draw"]).collect()
+    rows.sort(key=lambda r: (r["draw"], r["label"]))
     labels = np.array([r["label"] for r in rows], np.float64)
     if len(set(labels)) < 2:
         return QualityModel(np.zeros(3 * FEATURES), np.zeros((2, 2)), (0.0, 3.0 if labels.all() else -3.0))

@@ -153,8 +153,8 @@ def fit_weights(pages: DataFrame, most: int = TRAINING_PAGES) -> Weights:
     The sample is the distinct pages of least hashes.  Without such pages every word scores 1.
     """
     marked = pages.where((F.length("html") <= TRAINING_CHARS) & F.col("html").rlike(r"(?i)<article|<main|role=.main|articleBody"))
-    rows = least_hashed(marked.select(F.lit("page").alias("label"), F.col("html").alias("text")), most)
-    read = [page_parts(r["text"]) for r in rows]
+    rows = least_hashed(marked.select(F.lit("page").alias("label"), F.xxhash64("html").alias("draw"), "html"), most).collect()
+    read = [page_parts(r["html"]) for r in sorted(rows, key=lambda r: r["draw"])]
     inside, outside = Counter(), Counter()
     for part in (p for parts in read for p in parts if p.kind and not p.other):
         (inside if part.article else outside)[part.kind] += part.words
