@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import secrets
 
 from shopstream.plans import maintenance, overview, reports, streams, topic
 from shopstream.session import build_session
@@ -50,8 +51,8 @@ def main(argv: list[str] | None = None) -> None:
     produce.add_argument("--bootstrap-servers", help="Kafka brokers; without them --topic-path is written")
     produce.add_argument("--topic-path")
     produce.add_argument("--checkpoint", required=True)
-    produce.add_argument("--rate", type=int, default=1, help="orders per second")
-    produce.add_argument("--seed", type=int, default=42)
+    produce.add_argument("--rate", type=float, default=1, help="orders per second, or a fraction of one")
+    produce.add_argument("--seed", type=int, help="repeat the draws of an earlier run; new ones without it")
 
     dash = sub.add_parser("dashboard", help="print the dashboard panels every few seconds")
     dash.add_argument("--tables", required=True, help="folder holding the tables")
@@ -90,7 +91,7 @@ def main(argv: list[str] | None = None) -> None:
         from shopstream.sources.topic import publish_stream
 
         catalog = load_named(spark, args.tables, "product_catalog")
-        orders = order_stream(spark, catalog, args.seed, args.rate)
+        orders = order_stream(spark, catalog, secrets.randbits(31) if args.seed is None else args.seed, args.rate)
         if args.bootstrap_servers:
             query = publish_stream(orders, args.checkpoint, "kafka",
                                    **{"kafka.bootstrap.servers": args.bootstrap_servers})

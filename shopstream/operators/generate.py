@@ -104,11 +104,16 @@ def generate_orders(spark: SparkSession, catalog: DataFrame, n: int, seed: int =
 
 
 def order_stream(spark: SparkSession, catalog: DataFrame, seed: int = 42,
-                 rows_per_second: int = 1) -> DataFrame:
+                 rows_per_second: float = 1) -> DataFrame:
     """An endless stream of simulated orders at ``rows_per_second``, stamped when made.
 
     Built on the ``rate`` source; publish it with
-    :func:`shopstream.sources.topic.publish_stream`.
+    :func:`shopstream.sources.topic.publish_stream`.  A rate below 1 gives an order
+    every so many whole seconds; one above is rounded to a whole number.
     """
-    ticks = spark.readStream.format("rate").option("rowsPerSecond", str(rows_per_second)).load()
+    if rows_per_second <= 0:
+        raise ValueError("rows_per_second must be above 0")
+    ticks = spark.readStream.format("rate").option("rowsPerSecond", str(max(1, round(rows_per_second)))).load()
+    if rows_per_second < 1:
+        ticks = ticks.where(F.col("value") % round(1 / rows_per_second) == 0)
     return draw_orders(ticks.select(F.col("value").alias("id"), "timestamp"), catalog, seed, F.col("timestamp"))
