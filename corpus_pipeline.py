@@ -16,9 +16,6 @@ from shopstream.llm.line_dedup import without_repeated_lines
 from shopstream.session import checkpoint_root
 from shopstream.sources.tables import load_table
 
-#: Documents in no known language score less for every one.
-LEAST_LANGUAGE_SCORE = 0.15
-
 
 def _only(docs: DataFrame, decided: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ids are in ``decided``."""
@@ -27,9 +24,7 @@ def _only(docs: DataFrame, decided: DataFrame) -> DataFrame:
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents in a known language."""
-    model = language.fit_language_model(docs)
-    found = language.identify_languages(docs, model).where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE))
-    return _only(docs, found)
+    return language.in_known_languages(docs, language.fit_language_model(docs))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
