@@ -9,12 +9,14 @@ determinant.  Documents too far from the centre by Mahalanobis distance are reje
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.llm.storage import stored
+from shopstream.session import DEFAULT_BROADCAST_ROWS, bounded_broadcast
 
 LEAST_WORDS, MOST_REPEATED_PERCENT = 50, 50
 GROUP_ROWS = 200
@@ -24,8 +26,9 @@ STEPS = 3
 CONSISTENCY = 1.485
 #: Squared distance that one normal vector of four dimensions in a million exceeds.
 FARTHEST = 33.4
-#: Spread that each transformed statistic is taken to have at least.
-FLOORS = (0.05, 0.5, 0.5, 0.8)
+#: Spread that each transformed statistic is taken to have at least.  Repeated words reach 3.93 at most
+#: under the plain limit, so their floor has to stay below 0.68 for them to reject a document alone.
+FLOORS = (0.05, 0.5, 0.5, 0.6)
 FEATURES = ("x0", "x1", "x2", "x3")
 SPACE = r"[\x20\x09-\x0D]+"
 
@@ -88,11 +91,11 @@ def _estimates(core: DataFrame) -> DataFrame:
     return stored(sums.select("scope", *(f"m{i}" for i in d), *(f"l{i}{j}" for i in d for j in range(i + 1))))
 
 
-def _nearest(rows: DataFrame, distance: Column) -> DataFrame:
-    """The ``CORE_SHARE`` of each group's rows with the least distance."""
+def _nearest(rows: DataFrame, distance: Column, small: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The ``CORE_SHARE`` of each group's rows with the least distance; ``small`` readies a table of one row per group for joins."""
     measured = rows.select("scope", *FEATURES, distance.alias("distance"))
     limits = measured.groupBy("scope").agg(F.percentile_approx("distance", CORE_SHARE, 1000).alias("limit"))
-    return measured.join(limits, "scope").where("distance <= limit")
+    return measured.join(small(limits), "scope").where("distance <= limit")
 
 
 def reject_outliers(docs: DataFrame) -> DataFrame:
@@ -102,8 +105,8 @@ def reject_outliers(docs: DataFrame) -> DataFrame:
     Returns per row ``doc_id``, ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``,
     ``n_repeat_words``, ``base_failed`` (too few words, or over half of them in repeated
     windows), ``distance`` (squared; null if base_failed) and ``kept``.  Groups of fewer
-    than ``GROUP_ROWS`` documents are judged by their language, and small languages by the
-    whole table.  Null languages and sources are groups of their own, and a null text has
+    than ``GROUP_ROWS`` documents are judged by all documents of their language, and small
+    languages by the whole table.  Null languages and sources are groups of their own, and a null text has
     no words.
     """
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
@@ -112,18 +115,26 @@ def reject_outliers(docs: DataFrame) -> DataFrame:
     pairs = rows.where(~F.col("base_failed")).groupBy("lang", "source").agg(F.count("*").alias("n"))
     langs = pairs.groupBy("lang").agg(F.sum("n").alias("of_lang"))
     text = lambda *names: F.to_json(F.struct(*names), {"ignoreNullFields": "false"})
-    scopes = pairs.alias("p").join(langs.alias("l"), F.expr("p.lang <=> l.lang")).select(
-        F.col("p.lang").alias("in_lang"), F.col("p.source").alias("in_source"),
-        F.when(F.col("n") >= GROUP_ROWS, text("p.lang", "p.source")).when(F.col("of_lang") >= GROUP_ROWS, text("p.lang")).otherwise("").alias("scope"))
-    good = good.join(stored(scopes), F.col("lang").eqNullSafe(F.col("in_lang")) & F.col("source").eqNullSafe(F.col("in_source"))).drop("in_lang", "in_source")
-
-    medians = good.groupBy("scope").agg(*(F.percentile_approx(x, 0.5, 1000).alias(f"m{i}") for i, x in enumerate(FEATURES)))
+    own, of_lang = text("p.lang", "p.source"), text("p.lang")
+    scopes = stored(pairs.alias("p").join(langs.alias("l"), F.expr("p.lang <=> l.lang")).select(
+        F.col("p.lang").alias("in_lang"), F.col("p.source").alias("in_source"), own.alias("own"), of_lang.alias("of_lang"),
+        F.when(F.col("n") >= GROUP_ROWS, own).when(F.col("of_lang") >= GROUP_ROWS, of_lang).otherwise("").alias("scope")))
+    # A document counts in every scope that holds it and judges any document, not only in the one that judges it.
+    judging = scopes.select("scope").distinct()
+    holding = scopes.select("in_lang", "in_source", F.explode(F.array("own", "of_lang", F.lit(""))).alias("held")).join(
+        judging, F.col("held") == F.col("scope"), "left_semi").groupBy("in_lang", "in_source").agg(F.collect_list("held").alias("holding"))
+    found = scopes.alias("s").join(holding.alias("h"), F.expr("s.in_lang <=> h.in_lang and s.in_source <=> h.in_source")).select("s.in_lang", "s.in_source", "s.scope", "h.holding")
+    good = good.join(bounded_broadcast(stored(found)), F.col("lang").eqNullSafe(F.col("in_lang")) & F.col("source").eqNullSafe(F.col("in_source"))).drop("in_lang", "in_source")
+    members = stored(good.select(F.explode("holding").alias("scope"), *FEATURES))
+
+    medians = stored(members.groupBy("scope").agg(*(F.percentile_approx(x, 0.5, 1000).alias(f"m{i}") for i, x in enumerate(FEATURES))))
+    small = F.broadcast if medians.count() <= DEFAULT_BROADCAST_ROWS else lambda x: x
     scaled = reduce(lambda a, i: a + F.pow((F.col(FEATURES[i]) - F.col(f"m{i}")) / FLOORS[i], 2), range(len(FEATURES)), F.lit(0.0))
-    estimates = _estimates(_nearest(good.join(stored(medians), "scope"), scaled))
+    estimates = _estimates(_nearest(members.join(small(medians), "scope"), scaled, small))
     for _ in range(STEPS):
-        estimates = _estimates(_nearest(good.join(estimates, "scope"), _distance()))
+        estimates = _estimates(_nearest(members.join(small(estimates), "scope"), _distance(), small))
 
     columns = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
-    judged = good.join(estimates, "scope").select(*columns, _distance().alias("distance"))
+    judged = good.join(small(estimates), "scope").select(*columns, _distance().alias("distance"))
     return judged.withColumn("kept", F.col("distance") <= FARTHEST).union(
         rows.where("base_failed").select(*columns, F.lit(None).cast("double").alias("distance"), F.lit(False).alias("kept")))
