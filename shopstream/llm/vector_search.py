@@ -5,6 +5,9 @@ planes a vector lies.  A query descends to the longest prefix it shares with any
 and then all trees ascend together, one bit at a time, until the subtrees at that prefix
 length hold enough candidates.  Candidates are ranked by their exact inner product.
 
+Each distinct vector is indexed once, with the ids that have it, so that copies don't fill
+the subtrees; they are listed again when the answers are ranked.
+
 Vectors are dealt to shards of bounded size and queries to blocks.  Each shard answers
 each block by itself, and the answers are merged, so no task holds more than one of both.
 """
@@ -16,12 +19,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopstream.llm.storage import stored
+
 TREES = 256
 BITS = 20
 CANDIDATES = 0.4
 SHARD_ROWS = 8192
 BLOCK_QUERIES = 2048
 NEAREST = 20
+#: The ids of one vector are first gathered in so many parts, as a large group of copies may have it.
+ID_PARTS = 64
 
 
 def usable(vector: Column) -> Column:
@@ -66,39 +73,54 @@ def search_shard(vectors: np.ndarray, queries: np.ndarray, share: float = CANDID
     return found
 
 
+def distinct_vectors(rows: DataFrame, most: int) -> DataFrame:
+    """Each ``embedding`` once, with the ``most`` least of its distinct ``vec_id`` as ``ids``."""
+    least = lambda ids: F.slice(F.sort_array(ids), 1, most).alias("ids")
+    parts = rows.groupBy("embedding", F.pmod(F.xxhash64("vec_id"), F.lit(ID_PARTS))).agg(least(F.collect_set("vec_id")))
+    return parts.groupBy("embedding").agg(least(F.flatten(F.collect_list("ids"))))
+
+
 def nearest_vectors(vectors: DataFrame, queries: DataFrame, nearest: int = NEAREST, share: float = CANDIDATES) -> DataFrame:
     """The ``nearest`` vectors found for each query, by largest inner product.
 
     Both tables need ``vec_id`` and ``embedding``; other columns are ignored.  Returns
     ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, nearest first and ties to the
     smaller ``vec_id``.  A query's own id is no candidate.  Rows whose vector isn't
-    ``usable``, whose length differs from the commonest, or whose id is null take no part.
+    ``usable``, whose length differs from the commonest, or whose id is null take no part.  Rows that
+    repeat both id and vector count once.
     """
     good = lambda df: df.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding").where(usable(F.col("embedding")) & F.col("vec_id").isNotNull())
     rows, asked = good(vectors), good(queries)
-    size, count = rows.agg(F.mode(F.size("embedding"), True), F.count("*")).first()
+    size = rows.agg(F.mode(F.size("embedding"), True)).first()[0]
     rows, asked = rows.where(F.size("embedding") == F.lit(size)), asked.where(F.size("embedding") == F.lit(size))
-    shards, blocks = 1 + count // SHARD_ROWS, 1 + asked.count() // BLOCK_QUERIES
-    dealt = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
+    # One id more than wanted, as the query's own may be among them.
+    rows = stored(distinct_vectors(rows, nearest + 1))
+    shards, blocks = 1 + rows.count() // SHARD_ROWS, 1 + asked.count() // BLOCK_QUERIES
+    dealt = lambda vec_id, n: F.pmod(F.xxhash64(vec_id), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    held = rows.select("vec_id", "embedding", dealt(shards).alias("shard"), every(blocks).alias("block"))
-    wanted = asked.select("vec_id", "embedding", every(shards).alias("shard"), dealt(blocks).alias("block"))
+    held = rows.select("ids", "embedding", dealt(F.get("ids", F.lit(0)), shards).alias("shard"), every(blocks).alias("block"))
+    wanted = asked.select("vec_id", "embedding", every(shards).alias("shard"), dealt("vec_id", blocks).alias("block"))
 
     def search(left: pa.Table, right: pa.Table) -> pa.Table:
         out: list[tuple[np.ndarray, ...]] = []
         if len(left) and len(right):
-            ids, points = left["vec_id"].to_numpy(), _matrix(left["embedding"])
+            held, points = left["ids"].combine_chunks(), _matrix(left["embedding"])
+            ids, copies = held.flatten().to_numpy(), held.value_lengths().to_numpy()
+            first = np.cumsum(copies) - copies
             for begin in range(0, len(right), 512):
                 part = right.slice(begin, 512)
                 questions = _matrix(part["embedding"])
                 for i, (query, found) in enumerate(zip(part["vec_id"].to_pylist(), search_shard(points, questions, share), strict=True)):
-                    at = np.flatnonzero(found & (ids != query))
+                    at = np.flatnonzero(found & ((copies > 1) | (ids[first] != query)))
                     rough = points[at] @ questions[i]
                     if len(at) > nearest:  # rounding may differ by place, so near ties are summed again alike
                         at = at[rough >= np.partition(rough, -nearest)[-nearest] - 1e-9 * np.abs(rough).max()]
                     score = (points[at] * questions[i]).sum(1)
-                    top = np.lexsort((ids[at], -score))[:nearest]
-                    out.append((np.full(len(top), query), ids[at[top]], score[top]))
+                    n = copies[at]
+                    each, score = ids[np.arange(n.sum()) + np.repeat(first[at] - np.cumsum(n) + n, n)], np.repeat(score, n)
+                    top = np.lexsort((each, -score))
+                    top = top[each[top] != query][:nearest]
+                    out.append((np.full(len(top), query), each[top], score[top]))
         columns = [np.concatenate(x) for x in zip(*out, strict=True)] if out else [[], [], []]
         return pa.table([pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.float64())], ["query_id", "vec_id", "score"])
 
