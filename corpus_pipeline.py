@@ -9,7 +9,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shopstream.llm import language, near_duplicates, packing, source_mix
 from shopstream.llm.line_dedup import without_repeated_lines
@@ -17,11 +16,6 @@ from shopstream.session import checkpoint_root
 from shopstream.sources.tables import load_table
 
 
-def _only(docs: DataFrame, decided: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ids are in ``decided``."""
-    return docs.join(decided.select(F.col("doc_id").alias("__id")), docs["doc_id"] == F.col("__id"), "left_semi")
-
-
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents in a known language."""
     return language.in_known_languages(docs, language.fit_language_model(docs))
@@ -34,7 +28,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
-    return _only(docs, near_duplicates.near_duplicates(docs).where("kept"))
+    return near_duplicates.without_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

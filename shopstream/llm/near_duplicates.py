@@ -22,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.llm.components import connected_components
@@ -205,21 +205,8 @@ def _rest_links(buckets: DataFrame, classes: DataFrame, texts: DataFrame, idf: n
     return alone.union(pairs).mapInPandas(run, "a string, b string")
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """The class of near copies that each document belongs to.
-
-    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Returns one row
-    per input row: ``doc_id``, ``class_id`` (least ``doc_id`` of the class), ``class_size``
-    (documents in it) and ``kept``, true for one document of each class.
-
-    Two texts are linked if the weighted Jaccard similarity of their five-word shingles
-    is ``SIMILARITY`` or more, and classes are the connected groups.  Texts of one to
-    four words are one shingle.  A null text, or one without words, is a class of its
-    own.  Rows with a null ``doc_id`` get the class of their text; if all of a class
-    have none, ``class_id`` is null.  Rows that repeat a ``doc_id`` and text all stay
-    in their class, and one row of them is kept.
-    """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+def _classes(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text_key`` and class (``root``) of every row whose text has words."""
     idf = shingle_weights(docs)
     bands = [f"b{i}" for i in range(BANDS)]
     rows = stored(_sketch(docs, idf))
@@ -240,13 +227,49 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     if more.take(1):
         classes = connected_components(links.union(more))
 
-    words = rows.select("doc_id", "text_key").join(classes, F.col("text_key") == F.col("node"), "left").select(
-        "doc_id", F.coalesce("root", "text_key").alias("root"))
+    return rows.select("doc_id", "text_key").join(classes, F.col("text_key") == F.col("node"), "left").select(
+        "doc_id", "text_key", F.coalesce("root", "text_key").alias("root"))
+
+
+def _blank(text: Column) -> Column:
+    return text.isNull() | ~text.rlike(r"[^\x20\x09-\x0D]")
+
+
+def near_duplicates(docs: DataFrame) -> DataFrame:
+    """The class of near copies that each document belongs to.
+
+    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Returns one row
+    per input row: ``doc_id``, ``class_id`` (least ``doc_id`` of the class), ``class_size``
+    (documents in it) and ``kept``, true for one document of each class.
+
+    Two texts are linked if the weighted Jaccard similarity of their five-word shingles
+    is ``SIMILARITY`` or more, and classes are the connected groups.  Texts of one to
+    four words are one shingle.  A null text, or one without words, is a class of its
+    own.  Rows with a null ``doc_id`` get the class of their text; if all of a class
+    have none, ``class_id`` is null.  Rows that repeat a ``doc_id`` and text all stay
+    in their class, and one row of them is kept.
+    """
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    words = _classes(docs)
     sizes = words.groupBy("root").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"))
     per_id = words.groupBy("root", "doc_id").agg(F.count("*").alias("copies")).join(sizes, "root")
     copy = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))
     grouped = per_id.select("doc_id", "class_id", "class_size", copy.alias("copy")).select(
         "doc_id", "class_id", "class_size", (F.col("doc_id").eqNullSafe(F.col("class_id")) & (F.col("copy") == 1)).alias("kept"))
-    blank = docs.where(F.col("text").isNull() | ~F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(
+    blank = docs.where(_blank(F.col("text"))).select(
         "doc_id", F.col("doc_id").alias("class_id"), F.lit(1).cast("long").alias("class_size"), F.lit(True).alias("kept"))
     return grouped.union(blank)
+
+
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """``docs`` with its own columns and one row of each class of near copies.
+
+    It is a row of the least ``doc_id``; one without id stays only if all of its class have
+    none.  Rows are told apart by id and text, so repeated and null ids are no obstacle.
+    """
+    doc_id = F.col("doc_id").cast("long")
+    row = lambda key: F.concat_ws(":", doc_id.cast("string"), key)
+    least = F.min(F.struct(doc_id.isNull().alias("no_id"), "doc_id", "text_key"))
+    chosen = _classes(docs.select(doc_id.alias("doc_id"), "text")).groupBy("root").agg(least.alias("least")).select("least.*").select(row(F.col("text_key")).alias("__row"))
+    one = docs.where(~_blank(F.col("text"))).withColumn("__row", row(F.md5("text"))).join(chosen, "__row", "left_semi").dropDuplicates(["__row"])
+    return one.select(*docs.columns).union(docs.where(_blank(F.col("text"))))
