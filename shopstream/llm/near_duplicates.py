@@ -1,6 +1,7 @@
-"""Near-duplicate texts by weighted MinHash, verified by weighted Jaccard similarity.
+"""Near-duplicate texts by weighted MinHash, verified by weighted or plain Jaccard similarity.
 
-Texts are compared as sets of five-word shingles weighted by TF-IDF:
+Texts are compared as sets of five-word shingles weighted by TF-IDF.  Shingles of a large
+group of copies weigh little, so the plain similarity counts as well:
 
 1. One pass counts in how many texts each shingle occurs.  The counts go to a table
    of fixed size, since only shingles in over one text of twenty get a lower weight,
@@ -128,8 +129,8 @@ def _weighted(column: pa.Array, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return row, hashes, counts * idf[(hashes % np.uint64(COUNTERS)).astype(np.int64)].astype(np.float64)
 
 
-def weighted_jaccard(left: pa.Array, right: pa.Array, idf: np.ndarray) -> np.ndarray:
-    """Sum of least over sum of greatest weights, for each row's pair of texts."""
+def similarity(left: pa.Array, right: pa.Array, idf: np.ndarray) -> np.ndarray:
+    """The greater of the weighted and the plain Jaccard similarity, for each row's pair of texts."""
     rows = len(left)
     (i, a, u), (j, b, v) = _weighted(left, idf), _weighted(right, idf)
     x, y = (i.astype(np.uint64) << np.uint64(48)) | a, (j.astype(np.uint64) << np.uint64(48)) | b
@@ -137,7 +138,9 @@ def weighted_jaccard(left: pa.Array, right: pa.Array, idf: np.ndarray) -> np.nda
     both = y[at] == x if len(y) else np.zeros(len(x), bool)
     least = np.bincount(i[both], np.minimum(u[both], v[at[both]]), rows)
     total = np.bincount(i, u, rows) + np.bincount(j, v, rows)
-    return least / np.maximum(total - least, 1e-300)
+    common = np.bincount(i[both], minlength=rows)
+    either = np.bincount(i, minlength=rows) + np.bincount(j, minlength=rows) - common
+    return np.maximum(least / np.maximum(total - least, 1e-300), common / np.maximum(either, 1))
 
 
 def _star_links(pairs: DataFrame, texts: DataFrame, idf: np.ndarray) -> DataFrame:
@@ -147,7 +150,7 @@ def _star_links(pairs: DataFrame, texts: DataFrame, idf: np.ndarray) -> DataFram
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "left"):
-                similar = weighted_jaccard(part.column(2), part.column(3), shared.value) >= SIMILARITY
+                similar = similarity(part.column(2), part.column(3), shared.value) >= SIMILARITY
                 yield part.select(["a", "b"]).filter(pa.array(similar))
 
     both = pairs.join(texts.select(F.col("text_key").alias("a"), F.col("text").alias("left")), "a").join(
@@ -162,7 +165,7 @@ def _across_classes(members: list[dict], others: list[dict], idf: np.ndarray) ->
     row, hashes, weights = _weighted(pa.array([x["text"] for x in every], pa.large_string()), idf)
     _, code = np.unique(hashes, return_inverse=True)
     bounds = np.searchsorted(row, np.arange(len(every) + 1))
-    totals = np.bincount(row, weights, len(every))
+    totals, sizes = np.bincount(row, weights, len(every)), np.diff(bounds)
     classes = np.unique([x["root"] for x in every], return_inverse=True)[1]
     own = np.zeros(code.max(initial=0) + 1)
     for i in range(len(members)):
@@ -170,9 +173,11 @@ def _across_classes(members: list[dict], others: list[dict], idf: np.ndarray) ->
         mine = slice(bounds[i], bounds[i + 1])
         own[code[mine]] = weights[mine]
         later = slice(bounds[rest], bounds[-1])
-        least = np.bincount(row[later] - rest, np.minimum(own[code[later]], weights[later]), len(every) - rest)
+        theirs = own[code[later]]
+        least = np.bincount(row[later] - rest, np.minimum(theirs, weights[later]), len(every) - rest)
+        common = np.bincount(row[later][theirs > 0] - rest, minlength=len(every) - rest)
         own[code[mine]] = 0
-        similar = least >= SIMILARITY * (totals[i] + totals[rest:] - least)
+        similar = (least >= SIMILARITY * (totals[i] + totals[rest:] - least)) | (common >= SIMILARITY * (sizes[i] + sizes[rest:] - common))
         for j in np.flatnonzero(similar & (classes[rest:] != classes[i])):
             yield every[i]["text_key"], every[rest + j]["text_key"]
 
@@ -242,8 +247,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     per input row: ``doc_id``, ``class_id`` (least ``doc_id`` of the class), ``class_size``
     (documents in it) and ``kept``, true for one document of each class.
 
-    Two texts are linked if the weighted Jaccard similarity of their five-word shingles
-    is ``SIMILARITY`` or more, and classes are the connected groups.  Texts of one to
+    Two texts are linked if the Jaccard similarity of their five-word shingles, weighted or
+    plain, is ``SIMILARITY`` or more, and classes are the connected groups.  Texts of one to
     four words are one shingle.  A null text, or one without words, is a class of its
     own.  Rows with a null ``doc_id`` get the class of their text; if all of a class
     have none, ``class_id`` is null.  Rows that repeat a ``doc_id`` and text all stay
