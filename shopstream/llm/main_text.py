@@ -29,7 +29,7 @@ TAG_COSTS = (0.5, 0.25, 0.1, 0.02)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr br".split())
 ARTICLE = frozenset("article main".split())
-#: Elements, roles, and words of classes and ids that never hold the article's text.
+#: Elements and roles that never hold the article's text, and words of classes and ids that seldom do.
 OTHER_TAGS = frozenset("head title script style noscript template nav aside footer form button select option textarea iframe object svg canvas dialog".split())
 OTHER_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert alertdialog form menu menubar".split())
 OTHER_NAMES = frozenset(
@@ -38,15 +38,34 @@ OTHER_NAMES = frozenset(
     "signup skip social sponsor sponsored subscribe toolbar widget".split())
 #: These are site furniture only outside the article.
 HEADER_NAMES = frozenset("header masthead topbar".split())
+#: A class or id names site furniture if it has no other words than those above and these.
+FILLER_NAMES = frozenset(
+    "area bar block body bottom box buttons button container field fixed form group icons inner item items left links list message outer overlay panel popup posts primary right secondary section "
+    "site slot small top unit wrap wrapper x".split())
+#: Their classes describe the page or the article, not furniture.
+WHOLE = frozenset("html body article main".split())
 _NAME = re.compile(r"[a-z]+")
 
 
+def _furniture(names: str, kinds: frozenset[str]) -> bool:
+    """Whether a class or id, taken whole, is one of ``kinds``: "cookie-notice" is, "no-sidebar" is not."""
+    words = [set(_NAME.findall(x)) for x in names.split()]
+    return any(x & kinds and x <= kinds | FILLER_NAMES for x in words)
+
+
 @dataclass
 class Element:
+    """``never``: by its tag or role it is outside the article.  ``named``: it is called like furniture.  ``other``: it counts as outside."""
+
     tag: str
     kind: str
-    other: bool
-    article: bool
+    article: bool = False
+    never: bool = False
+    named: bool = False
+    parent: Element | None = None
+    marked: bool = False
+    words: int = 0
+    other: bool = False
 
 
 @dataclass
@@ -73,7 +92,9 @@ class _Reader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.parts: list[Part] = []
-        self.open = [Element("", "body", False, False)]
+        self.elements = [Element("", "body")]
+        self.open = self.elements[:]
+        self.places: list[Element | None] = []
         self.block = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -83,14 +104,15 @@ class _Reader(HTMLParser):
         if tag not in INLINE and self.open[-1].tag == "p":
             self.open.pop()  # a paragraph ends where the next block begins
         parent, values = self.open[-1], dict(attrs)
-        names = set(_NAME.findall(f"{values.get('class') or ''} {values.get('id') or ''}".lower()))
-        article = parent.article or tag in ARTICLE or values.get("role") == "main" or values.get("itemprop") == "articleBody"
-        header = not article and (tag == "header" or bool(names & HEADER_NAMES))
-        other = header or tag in OTHER_TAGS or bool(names & OTHER_NAMES) or values.get("role") in OTHER_ROLES or "hidden" in values
-        # An advert that was never closed does not swallow the article after it.
-        other = other or (parent.other and (parent.article or not article))
-        kind = parent.kind if tag in INLINE else ".".join([tag, *sorted(names)])
-        self.open.append(Element(tag, kind, other, article))
+        called = f"{values.get('class') or ''} {values.get('id') or ''}".lower()
+        marked = tag in ARTICLE or values.get("role") == "main" or values.get("itemprop") == "articleBody"
+        article = parent.article or marked
+        never = tag in OTHER_TAGS or (tag == "header" and not article) or values.get("role") in OTHER_ROLES or "hidden" in values
+        named = tag not in WHOLE and not marked and _furniture(called, OTHER_NAMES if article else OTHER_NAMES | HEADER_NAMES)
+        kind = parent.kind if tag in INLINE else ".".join([tag, *sorted(set(_NAME.findall(called)))])
+        never = never or (parent.never and (parent.article or not article))
+        self.open.append(Element(tag, kind, article, never, named, parent, marked))
+        self.elements.append(self.open[-1])
 
     def handle_endtag(self, tag: str) -> None:
         self._tag(tag)
@@ -103,14 +125,35 @@ class _Reader(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         at = self.open[-1]
-        self.parts.append(Part(at.kind, self.block, data, len(data.split()), at.article, at.other))
+        words = len(data.split())
+        at.words += 0 if at.never else words
+        self._add(Part(at.kind, self.block, data, words, at.article), at)
 
     def _tag(self, tag: str) -> None:
         if tag == "br":
-            self.parts.append(Part("br", self.block, " ", 0, self.open[-1].article, self.open[-1].other))
+            self._add(Part("br", self.block, " ", 0, self.open[-1].article), self.open[-1])
         else:
             self.block += tag not in INLINE
-            self.parts.append(Part())
+            self._add(Part(), None)
+
+    def _add(self, part: Part, at: Element | None) -> None:
+        self.parts.append(part)
+        self.places.append(at)
+
+    def close(self) -> None:
+        """Tell what is outside the article, once it is known how the page's words are spread."""
+        super().close()
+        page, *inner = self.elements
+        for e in reversed(inner):
+            e.parent.words += e.words
+            e.parent.marked |= e.marked
+        for e in inner:
+            # What holds most of the words is no furniture, unless the article is marked elsewhere.
+            most = 2 * e.words > page.words and (e.marked or e.article or not page.marked)
+            # An advert that was never closed does not swallow the article after it.
+            e.other = e.never or (e.named and not most) or (e.parent.other and (e.parent.article or not e.article))
+        for part, at in zip(self.parts, self.places, strict=True):
+            part.other = at is not None and at.other
 
 
 def page_parts(html: str) -> list[Part]:
