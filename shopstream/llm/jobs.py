@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.llm import language, line_dedup as lines, line_quality, main_text, near_duplicates as near, outliers, packing, secret_scan, source_mix, vector_search
+from shopstream.llm import language, license_scan, line_dedup as lines, line_quality, main_text, near_duplicates as near, outliers, packing, secret_scan, source_mix, vector_search
 from shopstream.sources.tables import load_table
 
 
@@ -71,3 +71,11 @@ def secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document without the lines that repeat an earlier one."""
     return lines.dedup_lines(load_table(spark, sf_dir, "documents"))
+
+
+def license_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Licenses named in every document: places of the known phrases, and all labels."""
+    found = license_scan.scan_licenses(load_table(spark, sf_dir, "documents"))
+    both = F.array_sort(F.array_union("phrase_labels", "notice_labels"))
+    return found.select("doc_id", "n_words", F.col("n_phrases").alias("n_base"), "first_word", "last_word",
+                        F.array_join("phrase_labels", ",").alias("base_labels"), F.array_join(both, ",").alias("labels"), "score")
