@@ -37,6 +37,7 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("--base-dir", required=True, help="folder for tables and checkpoints")
     run.add_argument("--bootstrap-servers", help="Kafka brokers; without them --topic-path is read")
     run.add_argument("--topic-path", help="file-backed topic folder")
+    run.add_argument("--partitions", type=int, help="number of the Kafka topic's partitions")
     run.add_argument("--format", default="parquet", help="table format: parquet or delta")
     run.add_argument("--preview", action="store_true", help="also print the live window preview")
     run.add_argument("--quarantine", action="store_true", help="also keep rejected messages in a table")
@@ -56,6 +57,7 @@ def main(argv: list[str] | None = None) -> None:
 
     dash = sub.add_parser("dashboard", help="print the dashboard panels every few seconds")
     dash.add_argument("--tables", required=True, help="folder holding the tables")
+    dash.add_argument("--app", action="store_true", help="the folder is the pipeline's --base-dir")
     dash.add_argument("--every", type=float, default=5.0, help="seconds between refreshes (3 to 30)")
     dash.add_argument("--recent", type=int, default=20, help="recent orders to show (5 to 100)")
     dash.add_argument("--rounds", type=int, help="stop after this many refreshes")
@@ -72,7 +74,8 @@ def main(argv: list[str] | None = None) -> None:
         options = {"kafka.bootstrap.servers": args.bootstrap_servers} if kafka else {}
         app = start_pipeline(spark, args.base_dir, source_format="kafka" if kafka else "parquet",
                              source_path=args.topic_path, preview=args.preview, fmt=args.format,
-                             source_options=options, quarantine=args.quarantine)
+                             source_options=options, quarantine=args.quarantine,
+                             partitions=None if args.partitions is None else range(args.partitions))
         run_until_any_stops(spark, app.queries)
     elif args.command == "job":
         fn = _jobs()[args.name]
@@ -84,7 +87,7 @@ def main(argv: list[str] | None = None) -> None:
                 print(f"== {name}")
                 overview.show_all(df)
 
-        overview.refresh_dashboard(spark, args.tables, show, args.every, args.rounds, args.recent)
+        overview.refresh_dashboard(spark, args.tables, show, args.every, args.rounds, args.recent, args.app)
     else:
         from shopstream.operators.generate import order_stream
         from shopstream.sources.tables import load_named

@@ -19,11 +19,18 @@ def payload_text(value: Column) -> Column:
 def _whole_object(value: Column, kind: str) -> Column:
     """A value that is one complete JSON object, read as ``kind``; else null.
 
-    The parser stops at the end of an object and would accept text after it.  As
-    a field of an outer object, with another field to follow, it has to be whole.
+    The parser stops at the end of the first value and would accept text after it.  So
+    the value is read as the only element of an array, with a hash of it in a
+    second array: a text that ends the first array by itself can't go on with its own hash.
     """
-    wrapped = F.concat(F.lit('{"d":'), payload_text(value), F.lit(',"end":1}'))
-    return F.from_json(wrapped, f"d {kind}, end int", DECODE_OPTIONS).getField("d")
+    seal = F.xxhash64(value).cast("string")
+    wrapped = F.concat(F.lit("[["), payload_text(value), F.lit('],[{"order_id":"'), seal, F.lit('"}]]'))
+    read = F.from_json(wrapped, f"array<array<{kind}>>", DECODE_OPTIONS)
+
+    def whole(x: Column) -> Column:
+        return (F.size(x) == 2) & (F.size(x[0]) == 1) & (F.get(x[1], F.lit(0))["order_id"] == seal)
+
+    return F.get(F.filter(F.array(read), whole), F.lit(0))[0][0]
 
 
 def decode_payload(value: Column) -> Column:

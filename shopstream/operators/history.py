@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopstream.functions.timeparse import utc_day
@@ -36,3 +36,16 @@ def commit_rate_by_day(history: DataFrame) -> DataFrame:
 def history_of(spark: SparkSession, path: str, fmt: str = "parquet", n: int = 5) -> DataFrame:
     """The ``n`` newest commits of the table at ``path`` (Delta's log, or a stored history table)."""
     return table_history(read_history(spark, path, fmt), n)
+
+
+def written_history(table: DataFrame, n: int = 5) -> DataFrame:
+    """The ``n`` newest commits of a raw table that a stream wrote, in the shape of :func:`table_history`.
+
+    Every row of such a table carries the time of its micro-batch; only that column is
+    read.  Versions count the commits with rows from 0.
+    """
+    commits = table.groupBy(F.col("batch_time").alias("timestamp")).agg(F.count(F.lit(1)).alias("num_output_rows"))
+    newest = commits.orderBy(F.desc("timestamp")).limit(n)
+    place = F.row_number().over(Window.orderBy(F.desc("timestamp")))
+    total = commits.agg(F.count(F.lit(1))).scalar()
+    return newest.select((total - place).cast("long").alias("version"), "timestamp", F.lit(STREAMING_OPERATION).alias("operation"), "num_output_rows")

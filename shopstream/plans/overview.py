@@ -8,10 +8,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from shopstream.functions.money import counting_amount
 from shopstream.operators import history, reports, silver_reports
-from shopstream.session import use_utc
-from shopstream.sources.tables import load_named
+from shopstream.plans.streams import run_application, topic_glob
+from shopstream.schemas import BRONZE_SCHEMA, SILVER_SCHEMA, TABLE_SCHEMAS
+from shopstream.session import use_utc, work_path
+from shopstream.sources.tables import load_named, load_or_empty, table_path
+from shopstream.streaming.pipeline import PipelinePaths
 
 
 def _panel(name: str, df: DataFrame) -> DataFrame:
@@ -57,11 +62,21 @@ def batch_reports(spark: SparkSession, base_dir: str, show: bool = False) -> Dat
     return _stack([_panel(name, df) for name, df in parts.items()])
 
 
-def dashboard_panels(spark: SparkSession, base_dir: str, recent: int = 20) -> dict[str, DataFrame]:
-    """The dashboard's KPI row and panels over freshly loaded tables."""
+def application_tables(spark: SparkSession, app_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The raw and the window table that the application keeps in ``app_dir``; empty before it has written any."""
+    paths = PipelinePaths(app_dir.rstrip("/"))
+    written = T.StructType([*BRONZE_SCHEMA.fields, T.StructField("batch_time", T.TimestampType())])
+    return load_or_empty(spark, paths.bronze, written), load_or_empty(spark, paths.silver, SILVER_SCHEMA)
+
+
+def dashboard_panels(spark: SparkSession, base_dir: str, recent: int = 20, app: bool = False) -> dict[str, DataFrame]:
+    """The dashboard's KPI row and panels over freshly loaded tables, empty ones while a table doesn't exist.
+
+    ``base_dir`` holds the named tables or, with ``app``, those that the application writes.
+    """
     use_utc(spark)
-    bronze = load_named(spark, base_dir, "bronze_orders")
-    silver = load_named(spark, base_dir, "silver_windows")
+    bronze, silver = application_tables(spark, base_dir) if app else (
+        load_or_empty(spark, table_path(base_dir, name), TABLE_SCHEMAS[name]) for name in ("bronze_orders", "silver_windows"))
     return {
         "kpis": reports.formatted_kpis(reports.kpis(bronze)),
         "revenue_by_category": reports.revenue_by_category(bronze),
@@ -79,7 +94,7 @@ def dashboard_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def refresh_dashboard(spark: SparkSession, base_dir: str, on_refresh, every_seconds: float = 5.0,
-                      rounds: int | None = None, recent: int = 20) -> None:
+                      rounds: int | None = None, recent: int = 20, app: bool = False) -> None:
     """Recompute the dashboard panels every ``every_seconds`` and hand them to ``on_refresh``.
 
     ``on_refresh`` receives the dict of panel DataFrames (it decides what to
@@ -90,9 +105,40 @@ def refresh_dashboard(spark: SparkSession, base_dir: str, on_refresh, every_seco
     done = 0
     try:
         while rounds is None or done < rounds:
-            on_refresh(dashboard_panels(spark, base_dir, recent))
+            on_refresh(dashboard_panels(spark, base_dir, recent, app))
             done += 1
             if rounds is None or done < rounds:
                 time.sleep(every_seconds)
     except KeyboardInterrupt:
         return
+
+
+def category_totals(bronze: DataFrame, silver: DataFrame) -> DataFrame:
+    """Orders and revenue per category text in the raw table beside those in the window table.
+
+    Null is a category of its own, and what a table lacks counts 0.  Both tables go
+    through one aggregation, so that no category text has to be joined.
+    """
+    none, zero = F.lit(0).cast("long"), F.lit(0.0)
+    raw = bronze.select("category", F.lit(1).cast("long").alias("raw_orders"), counting_amount(F.col("amount")).alias("raw_revenue"),
+                        none.alias("window_orders"), zero.alias("window_revenue"))
+    windows = silver.select("category", none.alias("raw_orders"), zero.alias("raw_revenue"),
+                            F.col("order_count").alias("window_orders"), F.col("total_revenue").alias("window_revenue"))
+    return raw.unionByName(windows).groupBy("category").agg(
+        *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("raw_orders", "raw_revenue", "window_orders", "window_revenue")])
+
+
+def app_reports(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Run the application on the topic and report from the tables it writes: totals per category.
+
+    Reports before the first start too, when there are no tables yet, and prints the raw
+    table's five newest commits at the end.
+    """
+    use_utc(spark)
+    root = target or work_path(spark, "app_reports")
+    if category_totals(*application_tables(spark, root)).isEmpty():
+        print("no orders yet")
+    run_application(spark, root, topic_glob(base_dir))
+    bronze, silver = application_tables(spark, root)
+    show_all(history.written_history(bronze))
+    return category_totals(bronze, silver)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import time
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopstream.operators.codec import decode_all, decode_orders
-from shopstream.sources.topic import read_order_stream
-from shopstream.streaming.interval_sink import start_interval_sink
-from shopstream.streaming.sinks import (
-    preview_windows, silver_windows_stream, write_bronze, write_quarantine, write_silver,
-)
+from shopstream.schemas import SILVER_COLUMNS
+from shopstream.sources.topic import read_order_stream, read_topic, topic_partitions
+from shopstream.streaming.sinks import PREVIEW_ROWS, PREVIEW_TRIGGER, write_bronze, write_quarantine
+from shopstream.streaming.window_state import PREVIEW_INTERVAL_MICROS, announce_end, write_windows
 
 
 @dataclass
@@ -31,6 +31,14 @@ class PipelinePaths:
     def silver(self) -> str:
         return f"{self.base_dir}/aggregated"
 
+    @property
+    def ends(self) -> str:
+        return f"{self.base_dir}/ends"
+
+    @property
+    def preview_ends(self) -> str:
+        return f"{self.base_dir}/preview_ends"
+
     @property
     def quarantine(self) -> str:
         return f"{self.base_dir}/quarantine"
@@ -50,51 +58,74 @@ class PipelinePaths:
 
 @dataclass
 class Pipeline:
-    """The running queries of the application, and the window sink to close after a catch-up run."""
+    """The running queries of the application."""
+
+    queries: list[StreamingQuery]
+    base_dir: str
+    restart_windows: Callable[[], StreamingQuery]
+
+    def settle(self, spark: SparkSession) -> None:
+        """Once the queries have caught up and ended: close the windows that no more messages will come for."""
+        announce_end(spark, PipelinePaths(self.base_dir).ends)
+        self.restart_windows().awaitTermination()
 
-    queries: list
-    window_sink: object | None = None
 
-    def close(self, spark: SparkSession) -> None:
-        if self.window_sink is not None:
-            self.window_sink.close(spark)
+def decoded_messages(records: DataFrame) -> DataFrame:
+    """Every record of the topic as the window stream reads it."""
+    return decode_all(records, keep=("partition",)).withColumn("arrival", F.col("kafka_ingest_time"))
+
+
+def start_preview(messages: DataFrame, ends: str, partitions: Collection[int], trigger: dict | None = None,
+                  rows: int = PREVIEW_ROWS, keep: str | None = None) -> StreamingQuery:
+    """Print the windows that each 15-second batch of messages changed, with running totals.
+
+    Up to ``rows`` of them are printed, untruncated.  The query keeps no durable checkpoint.
+    With ``keep`` all that it could print from is also stored in that folder.
+    """
+    def show(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        if keep:
+            batch.write.mode("overwrite").parquet(f"{keep}/batch={batch_id}")
+        batch.select(*SILVER_COLUMNS).orderBy("window_start", "category").show(rows, truncate=False)
+        batch.unpersist()
+
+    return write_windows(messages, "", None, ends, partitions, PREVIEW_INTERVAL_MICROS, changes=True,
+                         trigger=trigger or PREVIEW_TRIGGER, on_batch=show)
 
 
 def start_pipeline(spark: SparkSession, base_dir: str, source_format: str = "kafka",
                    source_path: str | None = None, preview: bool = False, fmt: str = "parquet",
                    trigger: dict | None = None, source_options: dict | None = None,
-                   window_sink: str = "message_time", quarantine: bool = False) -> Pipeline:
+                   partitions: Collection[int] | None = None, quarantine: bool = False) -> Pipeline:
     """Start the raw and window sinks (each reads the topic itself, with its own checkpoint).
 
-    ``window_sink="message_time"`` batches the window table by 10-second
-    intervals of message time whatever the trigger (same table live, caught
-    up or restarted); ``"watermark"`` uses Spark's watermarked aggregation in
-    append mode.  ``trigger`` overrides the 10 s / 15 s processing-time
+    The window table waits for all ``partitions`` of the topic, so that it is the same live,
+    caught up or restarted.  Kafka needs them named; a file-backed topic is asked for them.
+    ``trigger`` overrides the 10 s / 15 s processing-time
     triggers (e.g. ``{"availableNow": True}`` to catch up and stop).  The live
     preview is off by default.  With ``quarantine`` a third sink keeps every
     message decoding drops, with its reason, so none vanishes silently.
     """
-    paths = PipelinePaths(base_dir.rstrip("/"))
-    options = source_options or {}
+    base_dir = base_dir.rstrip("/")
+    paths, options = PipelinePaths(base_dir), source_options or {}
+    if partitions is None:
+        if source_format == "kafka":
+            raise ValueError("name the partitions of the Kafka topic")
+        partitions = topic_partitions(read_topic(spark, source_path, source_format))
 
     def records() -> DataFrame:
         return read_order_stream(spark, source_format, source_path, **options)
 
-    queries = [write_bronze(decode_orders(records()), paths.bronze, paths.bronze_checkpoint, fmt, trigger)]
-    sink = None
-    if window_sink == "message_time":
-        messages = decode_all(records(), keep=("partition",)).withColumn("arrival", F.col("kafka_ingest_time"))
-        query, sink = start_interval_sink(messages, paths.silver, paths.silver_checkpoint,
-                                          f"{paths.base_dir}/state/aggregated", trigger=trigger, fmt=fmt)
-        queries.append(query)
-    else:
-        queries.append(write_silver(silver_windows_stream(decode_orders(records())), paths.silver,
-                                    paths.silver_checkpoint, fmt, trigger))
+    def windows() -> StreamingQuery:
+        return write_windows(decoded_messages(records()), paths.silver, paths.silver_checkpoint, paths.ends, partitions,
+                             trigger=trigger, fmt=fmt)
+
+    queries = [write_bronze(decode_orders(records()), paths.bronze, paths.bronze_checkpoint, fmt, trigger), windows()]
     if quarantine:
         queries.append(write_quarantine(records(), paths.quarantine, paths.quarantine_checkpoint, fmt, trigger))
     if preview:
-        queries.append(preview_windows(silver_windows_stream(decode_orders(records())), trigger=trigger))
-    return Pipeline(queries, sink)
+        queries.append(start_preview(decoded_messages(records()), paths.preview_ends, partitions, trigger))
+    return Pipeline(queries, base_dir, windows)
 
 
 def run_until_any_stops(spark: SparkSession, queries: list[StreamingQuery],

@@ -6,6 +6,8 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from shopstream.functions.codec import decode_payload
+from shopstream.functions.money import currency
 from shopstream.operators.codec import decode_orders, decode_rejects, encode_orders, schema_drift_fields
 from shopstream.schemas import BRONZE_COLUMNS, ORDER_FIELDS, TOPIC_SCHEMA
 from shopstream.sources.tables import load_named
@@ -210,3 +212,19 @@ def test_only_one_complete_object_is_an_order(spark):
         "timestamp", F.current_timestamp())
     got = {r.offset: r.amount for r in decode_orders(records, keep=("offset",)).collect()}
     assert got == {4: None, 5: None, 6: 1.5}
+
+
+@pytest.mark.parametrize("text", [
+    '{"order_id":"a"},"x":1', '1,"d":{"order_id":"b"}', '{"order_id":"a"}],"x":[1', '{"order_id":"a"},{"order_id":"b"}',
+    '{"order_id":"a"}]] [[{"order_id":"b"}', '{"order_id":"a"}],[{"order_id":"b"}', '{"order_id":"a"} x',
+])
+def test_only_one_complete_object_gives_an_order(spark, text):
+    # Made-up broken messages.
+    row = spark.createDataFrame([(text.encode(),)], "value binary").select(decode_payload(F.col("value")).alias("d")).first()
+    assert row["d"] is None
+
+
+def test_money_text_has_every_digit(spark):
+    values = [2.0**70, 1e23, -(2.0**70), 2.0**53 + 2, 0.125, 12345.678, 9.99e36]
+    rows = spark.createDataFrame([(v,) for v in values], "v double").select("v", currency(F.col("v")).alias("text")).collect()
+    assert [r["text"] for r in rows] == [f"${r['v']:,.2f}" for r in rows]

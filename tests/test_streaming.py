@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from shopstream.operators import replay
 from shopstream.operators.codec import decode_all, decode_orders
 from shopstream.plans import streams
+from shopstream.schemas import SILVER_COLUMNS
 from shopstream.sources.tables import load_named
-from shopstream.streaming.interval_sink import IntervalWindowSink, read_windows
-from shopstream.streaming.pipeline import run_until_any_stops
+from shopstream.sources.topic import read_order_stream, topic_partitions
+from shopstream.streaming.pipeline import PipelinePaths, decoded_messages, run_until_any_stops
 from shopstream.streaming.sinks import current_windows, silver_windows_stream, upsert_windows
+from shopstream.streaming.window_state import announce_end, write_windows
 from tests.frames import assert_same_rows, spark_rows
 
 
@@ -84,45 +86,84 @@ def test_pipeline_quarantine_sink(spark, data_dir, tmp_path):
 
     base = f"{data_dir}/sf0.001"
     app = start_pipeline(spark, str(tmp_path / "app"), source_format="parquet",
-                         source_path=streams._topic_glob(base), trigger={"availableNow": True}, quarantine=True)
+                         source_path=streams.topic_glob(base), trigger={"availableNow": True}, quarantine=True)
     await_all(app.queries)
-    app.close(spark)
+    app.settle(spark)
     got = spark.read.parquet(PipelinePaths(str(tmp_path / "app")).quarantine)
     want = decode_rejects(load_named(spark, base, "order_messages"))
     assert_same_rows(spark_rows(got.select("partition", "offset", "reason")),
                      spark_rows(want.select("partition", "offset", "reason")))
 
 
-def _messages(spark, base):
-    records = load_named(spark, base, "order_messages")
-    return decode_all(records, keep=("partition", "offset")).withColumn("arrival", F.col("kafka_ingest_time")).persist()
+def _deliver(records, topic, parts):
+    """Lay out a topic so that a stream reads ``parts`` one after another."""
+    for i, part in enumerate(parts):
+        records.where(part).coalesce(1).write.mode("append").parquet(topic)
+        for file in os.scandir(topic):
+            if file.name.endswith(".parquet") and file.stat().st_mtime < 2_000_000_000:
+                os.utime(file.path, (2_000_000_000 + i, 2_000_000_000 + i))
+
+
+def _windows(spark, root, partitions, changes=False):
+    messages = decoded_messages(read_order_stream(spark, "parquet", f"{root}/topic", maxFilesPerTrigger="1"))
+    query = write_windows(messages, f"{root}/table", f"{root}/checkpoint", f"{root}/ends", partitions, changes=changes, trigger={"availableNow": True})
+    query.awaitTermination()
+    return query
 
 
-@pytest.mark.parametrize("mode", ["append", "merge"])
-def test_window_table_does_not_depend_on_how_messages_are_split(spark, data_dir, tmp_path, mode):
-    messages = _messages(spark, f"{data_dir}/odd")
-    second = F.unix_seconds("arrival")
-    first, last = messages.agg(F.min(second), F.max(second)).first()
-    third = (last - first) // 3
+@pytest.mark.parametrize("changes", [False, True])
+def test_window_table_does_not_depend_on_how_messages_are_split(spark, data_dir, tmp_path, changes):
+    base = f"{data_dir}/odd"
+    records = load_named(spark, base, "order_messages")
+    partitions = topic_partitions(records)
+    second = F.unix_seconds("timestamp")
+    first, last = records.agg(F.min(second), F.max(second)).first()
+    third, lone = (last - first) // 3, F.col("partition") == partitions[0]
     splits = {
-        "whole": [F.lit(True)],
         # Cuts that fall inside a 10-second interval.
         "cut": [second < first + third + 3, second.between(first + third + 3, first + 2 * third + 7), second > first + 2 * third + 7],
-        # Partition 0 is read ten minutes ahead of the others.
-        "apart": [second < first + third + F.when(F.col("partition") == 0, 600).otherwise(0),
-                  second >= first + third + F.when(F.col("partition") == 0, 600).otherwise(0)],
+        # One partition is first read when the others are eight hours further.
+        "unseen": [~lone & (second < first + third), lone & (second < first + third), second >= first + third],
+        # One partition is read whole before the others begin.
+        "alone": [lone, ~lone],
     }
-    tables = {}
+    _, tagged = streams._topic_replay(spark, base, replay.SINK_INTERVAL_MICROS)
+    want = spark_rows(replay.updated_windows(tagged) if changes else replay.appended_windows(tagged))
     for name, parts in splits.items():
-        sink = IntervalWindowSink(str(tmp_path / name / "table"), str(tmp_path / name / "state"), mode)
-        for epoch, part in enumerate(parts):
-            sink(messages.where(part), epoch)
-        sink.close(spark)
-        table = str(tmp_path / name / "table")
-        tables[name] = spark_rows(read_windows(spark, table) if mode == "append" else current_windows(spark.read.parquet(table)))
-    assert tables["whole"]
-    assert_same_rows(tables["cut"], tables["whole"])
-    assert_same_rows(tables["apart"], tables["whole"])
+        root = str(tmp_path / name)
+        _deliver(records, f"{root}/topic", parts)
+        _windows(spark, root, partitions, changes)
+        announce_end(spark, f"{root}/ends")
+        _windows(spark, root, partitions, changes)
+        table = spark.read.parquet(f"{root}/table")
+        assert_same_rows(spark_rows(current_windows(table, "version") if changes else table.select(*SILVER_COLUMNS)), want)
+
+
+def test_state_stays_level_over_many_batches(spark, tmp_path):
+    # Made-up orders: one a second, twenty batches of ten minutes.
+    start, root = 1_700_000_000, str(tmp_path)
+    records = spark.range(12_000).select(
+        F.lit(None).cast("binary").alias("key"),
+        F.encode(F.to_json(F.struct(F.col("id").cast("string").alias("order_id"), F.lit("Books").alias("category"), F.lit(1.0).alias("amount"),
+                                    F.date_format(F.timestamp_seconds(start + F.col("id")), "yyyy-MM-dd'T'HH:mm:ss").alias("timestamp"))), "UTF-8").alias("value"),
+        F.lit("orders").alias("topic"), F.lit(0).alias("partition"), F.col("id").alias("offset"),
+        F.timestamp_seconds(start + F.col("id")).alias("timestamp"), F.lit(0).alias("timestamp_type"))
+    _deliver(records, f"{root}/topic", [F.col("offset").between(i * 600, i * 600 + 599) for i in range(20)])
+    query = _windows(spark, root, [0])
+    kept = [p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["numInputRows"]]
+    assert len(kept) == 20 and max(kept[2:]) <= kept[2] + 8
+    assert spark.read.parquet(f"{root}/table").agg(F.sum("order_count")).first()[0] > 11_000
+
+
+def test_readers_see_committed_batches_only(spark, data_dir, tmp_path):
+    base, root = f"{data_dir}/sf0.001", str(tmp_path / "app")
+    streams.order_stream_app(spark, base, target=root)
+    for table in (PipelinePaths(root).bronze, PipelinePaths(root).silver):
+        before = spark.read.parquet(table)
+        rows, file = before.count(), next(f for f in os.scandir(table) if f.name.endswith(".parquet") and f.stat().st_size > 0)
+        # A file that a batch has written but not committed yet.
+        shutil.copy(file.path, f"{table}/part-99999-half-written.parquet")
+        assert spark.read.parquet(table).count() == rows
 
 
 def test_one_ended_query_stops_the_others_only(spark, tmp_path):
