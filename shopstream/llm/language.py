@@ -14,7 +14,6 @@ that language's sample, compared with what held-out texts of the same size have.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -32,6 +31,8 @@ TRAINING_TEXTS = 3000
 TRAINING_CHARS = 20_000
 LANDMARKS = 300
 RIDGE = 1e-3
+#: Texts whose vectors are made at once while learning.
+BLOCK = 32
 #: Starts of so many characters show how similar short texts are.
 STARTS = (8, 32, 128, 512)
 #: A text less similar to its language than this share of the held-out median is in another one.
@@ -41,7 +42,6 @@ UNDETERMINED = "und"
 _LOWER = np.arange(256, dtype=np.uint32)
 _LOWER[65:91] += 32
 _LOWER[9:14] = 32
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def presence(column: pa.Array) -> np.ndarray:
@@ -94,14 +94,14 @@ class LanguageModel:
 
 
 def _lettered(column: pa.Array) -> np.ndarray:
-    return np.array([bool(x and _LETTER.search(x)) for x in column.to_pylist()], bool)
+    return np.array([any(map(str.isalpha, x or "")) for x in column.to_pylist()], bool)
 
 
 def _usual_commonness(texts: list[str], total: np.ndarray) -> np.ndarray:
     """Median commonness by size; each text is held out from ``total``, the sum of all texts' presence vectors."""
     sizes, values = [], []
-    for i in range(0, len(texts) if len(texts) > 1 else 0, 128):
-        part = texts[i : i + 128]
+    for i in range(0, len(texts) if len(texts) > 1 else 0, BLOCK):
+        part = texts[i : i + BLOCK]
         whole = presence(pa.array(part, pa.large_string()))
         for most in (*STARTS, None):
             found = presence(pa.array([x[:most] for x in part], pa.large_string()))
@@ -129,21 +129,23 @@ def fit_language_model(docs: DataFrame, most: int = TRAINING_TEXTS) -> LanguageM
     if not names:
         return LanguageModel([UNDETERMINED], np.zeros((1 << GRAM_BITS, 1), np.float32), np.ones(1, np.float32), np.zeros((1 << GRAM_BITS, 1), np.float32), np.zeros((GRAM_BITS + 1, 1)))
     texts = pa.array([r["text"] for r in rows], pa.large_string())
-    landmarks = presence(texts[:LANDMARKS]).astype(np.float64)
-    values, vectors = np.linalg.eigh(landmarks @ landmarks.T)
-    useful = values > 1e-6 * values[-1]
-    to_space = landmarks.T @ (vectors[:, useful] / np.sqrt(values[useful]))
-    z = np.concatenate([presence(texts[i : i + 128]) @ to_space for i in range(0, len(texts), 128)])
+    # Only the landmarks' vectors are held, in single precision; all else is their products with a few texts at a time.
+    landmarks = np.concatenate([presence(texts[i : i + BLOCK]) for i in range(0, min(len(texts), LANDMARKS), BLOCK)])[:LANDMARKS]
+    similar = np.concatenate([presence(texts[i : i + BLOCK]) @ landmarks.T for i in range(0, len(texts), BLOCK)]).astype(np.float64)
+    values, vectors = np.linalg.eigh(similar[: len(landmarks)])
+    useful = values > 1e-5 * values[-1]
+    to_space = vectors[:, useful] / np.sqrt(values[useful])
+    z = similar @ to_space
     target = np.array([[r["label"] == name for name in names] for r in rows], np.float64)
     centre, mean = z.mean(0), target.mean(0)
     solved = np.linalg.solve((z - centre).T @ (z - centre) + RIDGE * len(rows) * np.eye(z.shape[1]), (z - centre).T @ (target - mean))
     means, usual = [], []
     for name in names:
         own = [r["text"] for r in rows if r["label"] == name]
-        total = sum(presence(pa.array(own[i : i + 128], pa.large_string())).sum(0) for i in range(0, len(own), 128))
+        total = sum(presence(pa.array(own[i : i + BLOCK], pa.large_string())).sum(0) for i in range(0, len(own), BLOCK))
         means.append(total / len(own))
         usual.append(_usual_commonness(own, total))
-    return LanguageModel(names, (to_space @ solved).astype(np.float32), (mean - centre @ solved).astype(np.float32), np.stack(means, 1), np.stack(usual, 1))
+    return LanguageModel(names, landmarks.T @ (to_space @ solved).astype(np.float32), (mean - centre @ solved).astype(np.float32), np.stack(means, 1), np.stack(usual, 1))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

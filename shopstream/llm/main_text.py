@@ -45,6 +45,7 @@ FILLER_NAMES = frozenset(
 #: Their classes describe the page or the article, not furniture.
 WHOLE = frozenset("html body article main".split())
 _NAME = re.compile(r"[a-z]+")
+_ZEROS, _TOO_HIGH = re.compile(r"&#0+(?=[0-9])"), re.compile(r"&#[0-9]{8,};?")
 
 
 def _furniture(names: str, kinds: frozenset[str]) -> bool:
@@ -140,8 +141,14 @@ class _Reader(HTMLParser):
         self.parts.append(part)
         self.places.append(at)
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Odd declarations such as ``<![if x]>`` are comments, as in browsers."""
+        return self.parse_bogus_comment(i, report)
+
     def close(self) -> None:
         """Tell what is outside the article, once it is known how the page's words are spread."""
+        if self.rawdata.startswith("<!"):
+            self.rawdata = ""  # a comment that is never closed reaches to the end
         super().close()
         page, *inner = self.elements
         for e in reversed(inner):
@@ -158,7 +165,8 @@ class _Reader(HTMLParser):
 
 def page_parts(html: str) -> list[Part]:
     reader = _Reader()
-    reader.feed(html)
+    # Numbers beyond all characters stand for an unknown one.
+    reader.feed(_TOO_HIGH.sub("\ufffd", _ZEROS.sub("&#", html)))
     reader.close()
     return reader.parts
 

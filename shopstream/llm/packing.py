@@ -62,12 +62,11 @@ class _WordIds(dict):
         return ids
 
     def of(self, text: str) -> bytes:
-        if not self.by_word:
+        if not self.by_word or "<|" in text:  # special tokens are found in the text as it is
             return self.encode(text)
         if len(self) > CACHED_WORDS:
             self.clear()
-        if "<|" not in text:  # special tokens are found before letters are lowered
-            text = text.replace("\u03a3", "\u03c3").lower()
+        text = text.replace("\u03a3", "\u03c3").lower()
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 

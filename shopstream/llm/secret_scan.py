@@ -22,13 +22,14 @@ WINDOW = 20
 CANDIDATE = rf"(?<![A-Za-z0-9+/=_-])[A-Za-z0-9+/=_-]{{{WINDOW},}}+"
 # Character classes by pattern, narrowest first, and the bits a character at which a window counts as random.
 CLASSES = ((r"[0-9]+", 99.0), (r"[0-9A-Fa-f]+", 3.2), (r"[A-Za-z0-9+/=_-]+", 3.9))
-# UUIDs, dotted or dashed numbers and dates, names joined by dashes or underscores, and stated examples.
+# UUIDs, dotted or dashed numbers and dates, and stated examples.
 ALLOWED = (
     r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$",
     r"^[0-9_=/+-]+$",
-    r"^([A-Za-z]+|[0-9]+)([-_/=+]([A-Za-z]+|[0-9]+))+$",
     r"(?i)example|placeholder|x{6,}",
 )
+# Names and numbers joined by single dashes, underscores and the like have none of these places.
+JOINT, NOT_JOINED = r"[-_/=+]", r"[A-Za-z][0-9]|[0-9][A-Za-z]|[-_/=+]{2}|^[-_/=+]|[-_/=+]$"
 
 
 def _spans(text: Column, pattern: str, kind: int, found: Column, passes: Column) -> Column:
@@ -56,21 +57,24 @@ def window_entropy(string: Column, window: int = WINDOW) -> Column:
     weigh = lambda c: F.when(c > 1, c * F.log2(c)).otherwise(0.0)
     count = lambda part, char: (F.length(part) - F.length(F.replace(part, char, F.lit("")))).cast("double")
 
-    def move(state: Column, i: Column) -> Column:
-        # The characters between the one that leaves and the one that enters.
-        enters, leaves = F.substring(string, i, F.lit(1)), F.substring(string, i - window, F.lit(1))
-        held = F.substring(string, F.greatest(i - window + 1, F.lit(1)), F.least(i - 1, F.lit(window - 1)))
-        more, less = count(held, enters), F.when(i > window, count(held, leaves)).otherwise(-1.0)
+    def move(state: Column, enters: Column) -> Column:
+        # ``held`` is the window so far, so a step takes the same time however long the string is.
+        full = F.length(state["held"]) == window
+        leaves, kept = F.left(state["held"], F.lit(1)), F.when(full, F.substring(state["held"], 2, window)).otherwise(state["held"])
+        more, less = count(kept, enters), F.when(full, count(kept, leaves)).otherwise(-1.0)
         total = state["sum"] + weigh(more + 1) - weigh(more) - F.when(less >= 0, weigh(less + 1) - weigh(less)).otherwise(0.0)
-        return F.struct(total.alias("sum"), F.when(i >= window, F.least(state["least"], total)).otherwise(state["least"]).alias("least"))
+        whole = F.length(kept) == window - 1
+        return F.struct(total.alias("sum"), F.when(whole, F.least(state["least"], total)).otherwise(state["least"]).alias("least"),
+                        F.concat(kept, enters).alias("held"))
 
-    start = F.struct(F.lit(0.0).alias("sum"), F.lit(float("inf")).alias("least"))
-    return F.aggregate(F.sequence(F.lit(1), F.length(string)), start, move, lambda s: F.log2(F.lit(float(window))) - s["least"] / window)
+    start = F.struct(F.lit(0.0).alias("sum"), F.lit(float("inf")).alias("least"), F.lit("").alias("held"))
+    letters = F.array_remove(F.split(string, ""), "")
+    return F.aggregate(letters, start, move, lambda s: F.log2(F.lit(float(window))) - s["least"] / window)
 
 
 def _random(string: Column) -> Column:
     limit = F.coalesce(*(F.when(string.rlike(f"^{chars}$"), bits) for chars, bits in CLASSES))
-    plain = string.rlike(r"^[^0-9]*$")
+    plain = string.rlike(r"^[^0-9]*$") | (string.rlike(JOINT) & ~string.rlike(NOT_JOINED))
     for pattern in ALLOWED:
         plain = plain | string.rlike(pattern)
     return F.when(plain, False).otherwise(window_entropy(string) >= limit)

@@ -24,6 +24,8 @@ from shopstream.llm.storage import stored
 TREES = 256
 BITS = 20
 CANDIDATES = 0.4
+#: A query compares at least so many different vectors, or all that its shard has.
+LEAST_CANDIDATES = 256
 SHARD_ROWS = 8192
 BLOCK_QUERIES = 2048
 NEAREST = 20
@@ -42,35 +44,48 @@ def _matrix(column: pa.ChunkedArray) -> np.ndarray:
     return flat.reshape(len(column), -1)
 
 
-def search_shard(vectors: np.ndarray, queries: np.ndarray, share: float = CANDIDATES, trees: int = TREES, seed: int = 7) -> np.ndarray:
-    """For each query (rows) whether each vector (columns) is a candidate."""
-    draw = np.random.Generator(np.random.PCG64(seed))
-    units = lambda x: (x / np.linalg.norm(x, axis=1, keepdims=True)).astype(np.float32)
-    points, asked = units(vectors), units(queries)
-    powers = (1 << np.arange(BITS - 1, -1, -1)).astype(np.int64)
-    order, low, high = [], [], []
-    depths = np.arange(BITS + 1)
-    for _ in range(trees):
-        planes = draw.standard_normal((vectors.shape[1], BITS), dtype=np.float32)
-        hashes, wanted = (points @ planes > 0) @ powers, (asked @ planes > 0) @ powers
-        by_hash = np.argsort(hashes, kind="stable")
-        ordered = hashes[by_hash]
-        # The subtree under each prefix of a query's hash is a range of the sorted array.
-        prefix = wanted[:, None] >> (BITS - depths)
-        order.append(by_hash)
-        low.append(np.searchsorted(ordered, prefix << (BITS - depths)))
-        high.append(np.searchsorted(ordered, (prefix + 1) << (BITS - depths)))
-    low, high = np.stack(low), np.stack(high)
-    enough = (high - low).sum(0) >= max(2 * NEAREST * trees // 8, share * len(vectors))
-    depth = BITS - np.argmax(enough[:, ::-1], axis=1)
-    depth[~enough.any(1)] = 0
-    found = np.zeros((len(queries), len(vectors)), bool)
-    for q in range(len(queries)):
-        row = found[q]
-        for places, a, b in zip(order, low[:, q, depth[q]].tolist(), high[:, q, depth[q]].tolist(), strict=True):
-            if b > a:
-                row[places[a:b]] = True
-    return found
+class Forest:
+    """Sorted hashes of the vectors of one shard, for each of ``trees`` draws of random planes."""
+
+    def __init__(self, vectors: np.ndarray, share: float = CANDIDATES, trees: int = TREES, seed: int = 7) -> None:
+        draw = np.random.Generator(np.random.PCG64(seed))
+        self.size, self.entries = len(vectors), max(2 * NEAREST * trees // 8, share * len(vectors))
+        self.least = min(len(vectors), LEAST_CANDIDATES)
+        self.powers = (1 << np.arange(BITS - 1, -1, -1)).astype(np.int64)
+        self.trees, points = [], _units(vectors)
+        for _ in range(trees):
+            planes = draw.standard_normal((vectors.shape[1], BITS), dtype=np.float32)
+            hashes = (points @ planes > 0) @ self.powers
+            order = np.argsort(hashes, kind="stable")
+            self.trees.append((planes, order.astype(np.int32), hashes[order].astype(np.int32)))
+
+    def candidates(self, queries: np.ndarray) -> np.ndarray:
+        """For each query (rows) whether each vector (columns) is a candidate."""
+        asked, depths = _units(queries), np.arange(BITS + 1)
+        low, high = [], []
+        for planes, _, hashes in self.trees:
+            # The subtree under each prefix of a query's hash is a range of the sorted array.
+            prefix = ((asked @ planes > 0) @ self.powers)[:, None] >> (BITS - depths)
+            low.append(np.searchsorted(hashes, (prefix << (BITS - depths)).astype(np.int32)))
+            high.append(np.searchsorted(hashes, ((prefix + 1) << (BITS - depths)).astype(np.int32)))
+        low, high = np.stack(low), np.stack(high)
+        enough = (high - low).sum(0) >= self.entries
+        depth = BITS - np.argmax(enough[:, ::-1], axis=1)
+        depth[~enough.any(1)] = 0
+        found = np.zeros((len(queries), self.size), bool)
+        for q, row in enumerate(found):
+            # Trees may hold the same few vectors, so the ascent goes on until enough different ones are found.
+            for bits in range(depth[q], -1, -1):
+                for (_, order, _), a, b in zip(self.trees, low[:, q, bits].tolist(), high[:, q, bits].tolist(), strict=True):
+                    if b > a:
+                        row[order[a:b]] = True
+                if row.sum() >= self.least:
+                    break
+        return found
+
+
+def _units(x: np.ndarray) -> np.ndarray:
+    return (x / np.linalg.norm(x, axis=1, keepdims=True)).astype(np.float32)
 
 
 def distinct_vectors(rows: DataFrame, most: int) -> DataFrame:
@@ -106,11 +121,11 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, nearest: int = NEARE
         if len(left) and len(right):
             held, points = left["ids"].combine_chunks(), _matrix(left["embedding"])
             ids, copies = held.flatten().to_numpy(), held.value_lengths().to_numpy()
-            first = np.cumsum(copies) - copies
+            first, forest = np.cumsum(copies) - copies, Forest(points, share)
             for begin in range(0, len(right), 512):
                 part = right.slice(begin, 512)
                 questions = _matrix(part["embedding"])
-                for i, (query, found) in enumerate(zip(part["vec_id"].to_pylist(), search_shard(points, questions, share), strict=True)):
+                for i, (query, found) in enumerate(zip(part["vec_id"].to_pylist(), forest.candidates(questions), strict=True)):
                     at = np.flatnonzero(found & ((copies > 1) | (ids[first] != query)))
                     rough = points[at] @ questions[i]
                     if len(at) > nearest:  # rounding may differ by place, so near ties are summed again alike
