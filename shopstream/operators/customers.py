@@ -64,15 +64,19 @@ def buyer_cohorts(bronze: DataFrame) -> DataFrame:
     return counts.withColumn("cohort_size", size).withColumn("retention", F.col("buyers") / F.col("cohort_size"))
 
 
+def _baskets(bronze: DataFrame) -> DataFrame:
+    """Every buyer with the set of products that they ordered."""
+    return bronze.where(F.col("user_id").isNotNull() & F.col("product").isNotNull()).groupBy("user_id").agg(
+        F.sort_array(F.collect_set("product")).alias("_set"))
+
+
 def bought_together(bronze: DataFrame) -> DataFrame:
     """Pairs of products with common buyers: their number, and the buyers of each product.
 
     Buyers with the same set of products are counted together first, so pairs are made
     once per distinct set instead of once per buyer.
     """
-    buyers = bronze.where(F.col("user_id").isNotNull() & F.col("product").isNotNull()).groupBy("user_id").agg(
-        F.sort_array(F.collect_set("product")).alias("_set"))
-    sets = buyers.groupBy("_set").agg(F.count(F.lit(1)).alias("_n"))
+    sets = _baskets(bronze).groupBy("_set").agg(F.count(F.lit(1)).alias("_n"))
     each = sets.select("_set", "_n", F.posexplode("_set").alias("_at", "product_a"))
     rest = F.slice("_set", F.col("_at") + 2, F.size("_set"))
     pairs = each.select("product_a", "_n", F.explode(rest).alias("product_b")).groupBy("product_a", "product_b").agg(
@@ -81,3 +85,23 @@ def bought_together(bronze: DataFrame) -> DataFrame:
     other = single.select(F.col("product_a").alias("product_b"), F.col("buyers_a").alias("buyers_b"))
     return pairs.join(single, "product_a").join(other, "product_b").select(
         "product_a", "product_b", "buyers", "buyers_a", "buyers_b")
+
+
+def recommend_products(bronze: DataFrame, catalog: DataFrame, most: int = 5) -> DataFrame:
+    """Up to ``most`` catalog products for each buyer that they haven't ordered, best first.
+
+    A product scores by the buyers' product it goes best with: the share of that product's
+    buyers who ordered both.  Equal scores go by product text.  Buyers who ordered the same
+    products get the same advice, so it is worked out once for each distinct set.
+    """
+    pairs = bought_together(bronze)
+    ways = [pairs.select(F.col(a).alias("owned"), F.col(b).alias("product"), (F.col("buyers") / F.col(n)).alias("score"))
+            for a, b, n in (("product_a", "product_b", "buyers_a"), ("product_b", "product_a", "buyers_b"))]
+    sold = catalog.select("product").where(F.col("product").isNotNull()).distinct()
+    advice = ways[0].unionByName(ways[1]).join(sold, "product", "left_semi")
+    baskets = _baskets(bronze)
+    wanted = baskets.select("_set").distinct().select("_set", F.explode("_set").alias("owned")).join(advice, "owned").where(
+        ~F.array_contains("_set", F.col("product"))).groupBy("_set", "product").agg(F.max("score").alias("score"))
+    rank = F.row_number().over(Window.partitionBy("_set").orderBy(F.desc("score"), "product"))
+    best = wanted.withColumn("rank", rank).where(F.col("rank") <= most)
+    return baskets.join(best, "_set").select("user_id", "rank", "product", "score")

@@ -8,15 +8,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shopstream.functions.money import counting_amount
 from shopstream.operators import history, reports, silver_reports
 from shopstream.plans.streams import run_application, topic_glob
-from shopstream.schemas import BRONZE_SCHEMA, SILVER_SCHEMA, TABLE_SCHEMAS
+from shopstream.schemas import TABLE_SCHEMAS
 from shopstream.session import use_utc, work_path
 from shopstream.sources.tables import load_named, load_or_empty, table_path
-from shopstream.streaming.pipeline import PipelinePaths
+from shopstream.streaming.pipeline import application_tables
 
 
 def _panel(name: str, df: DataFrame) -> DataFrame:
@@ -62,13 +61,6 @@ def batch_reports(spark: SparkSession, base_dir: str, show: bool = False) -> Dat
     return _stack([_panel(name, df) for name, df in parts.items()])
 
 
-def application_tables(spark: SparkSession, app_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The raw and the window table that the application keeps in ``app_dir``; empty before it has written any."""
-    paths = PipelinePaths(app_dir.rstrip("/"))
-    written = T.StructType([*BRONZE_SCHEMA.fields, T.StructField("batch_time", T.TimestampType())])
-    return load_or_empty(spark, paths.bronze, written), load_or_empty(spark, paths.silver, SILVER_SCHEMA)
-
-
 def dashboard_panels(spark: SparkSession, base_dir: str, recent: int = 20, app: bool = False) -> dict[str, DataFrame]:
     """The dashboard's KPI row and panels over freshly loaded tables, empty ones while a table doesn't exist.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.operators import customers, history, quality, reports, silver_reports
+from shopstream.operators import backlog, customers, history, quality, reports, silver_reports
 from shopstream.operators.windows import silver_backfill as rebuild_windows
 from shopstream.operators.windows import windowed_revenue as minute_windows
 from shopstream.schemas import BRONZE_SCHEMA, SILVER_SCHEMA
@@ -231,3 +231,13 @@ def buyer_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
 def bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pairs of products with common buyers."""
     return customers.bought_together(_bronze(spark, base_dir))
+
+
+def recommend_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Up to five products for each buyer, by what buyers of the same products order."""
+    return customers.recommend_products(_bronze(spark, base_dir), load_named(spark, base_dir, "product_catalog"))
+
+
+def order_backlog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders in each status at the end of each day."""
+    return backlog.order_backlog(_bronze(spark, base_dir), load_named(spark, base_dir, "order_status_events"))

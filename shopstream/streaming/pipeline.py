@@ -8,10 +8,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from shopstream.operators.codec import decode_all, decode_orders
-from shopstream.schemas import SILVER_COLUMNS
+from shopstream.schemas import BRONZE_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA
+from shopstream.sources.tables import load_or_empty
 from shopstream.sources.topic import read_order_stream, read_topic, topic_partitions
 from shopstream.streaming.sinks import PREVIEW_ROWS, PREVIEW_TRIGGER, write_bronze, write_quarantine
 from shopstream.streaming.window_state import PREVIEW_INTERVAL_MICROS, announce_end, write_windows
@@ -27,6 +29,11 @@ class PipelinePaths:
     def bronze(self) -> str:
         return f"{self.base_dir}/raw_orders"
 
+    @property
+    def repairs(self) -> str:
+        """Orders that the stream missed.  A stream's table shows only what the stream wrote, so they lie beside it."""
+        return f"{self.base_dir}/raw_repairs"
+
     @property
     def silver(self) -> str:
         return f"{self.base_dir}/aggregated"
@@ -56,6 +63,14 @@ class PipelinePaths:
         return f"{self.base_dir}/checkpoints/aggregated"
 
 
+def application_tables(spark: SparkSession, app_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The raw and the window table that the application keeps in ``app_dir``; empty before it has written any."""
+    paths = PipelinePaths(app_dir.rstrip("/"))
+    written = T.StructType([*BRONZE_SCHEMA.fields, T.StructField("batch_time", T.TimestampType())])
+    raw = load_or_empty(spark, paths.bronze, written).unionByName(load_or_empty(spark, paths.repairs, written))
+    return raw, load_or_empty(spark, paths.silver, SILVER_SCHEMA)
+
+
 @dataclass
 class Pipeline:
     """The running queries of the application."""
