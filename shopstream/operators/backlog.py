@@ -26,10 +26,10 @@ def order_backlog(bronze: DataFrame, events: DataFrame) -> DataFrame:
     order = Window.partitionBy("order_id")
     so_far = order.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     known = F.coalesce(F.max("event").over(so_far), F.max("row").over(so_far))
-    first = F.min("stored").over(order)
+    first, following = F.min("stored").over(order), F.lead("day").over(order.orderBy("day"))
     stretches = daily.select(
         known["status"].alias("status"), F.greatest("day", first).alias("day"), first.alias("first"),
-        F.greatest(F.lead("day").over(order.orderBy("day")), first).alias("until"))
+        F.when(following.isNotNull(), F.greatest(following, first)).alias("until"))
     # Orders without a row have no first day; what changed before it never showed.
     stretches = stretches.where(F.col("first").isNotNull() & (F.col("until").isNull() | (F.col("until") > F.col("day"))))
     turns = stretches.select("status", F.inline(F.array(F.struct("day", F.lit(1).alias("n")), F.struct(F.col("until").alias("day"), F.lit(-1).alias("n")))))
