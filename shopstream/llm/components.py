@@ -14,20 +14,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     Alternates two contractions: every node's larger neighbours, then its smaller
     ones, are linked to its least neighbour.  The links never grow in number, a
     node's neighbours are only ever reduced to their minimum, and the number of
-    passes grows with the logarithm of the longest path.
+    passes grows with the logarithm of the longest path.  It ends when a pass moves no link.
     """
+    link = lambda a, b, moved: F.struct(F.col(a).alias("a"), F.col(b).alias("b"), moved.alias("moved"))
+    still = F.lit(False)
     edges = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    state = None
     while True:
-        both = edges.union(edges.select("b", "a"))
+        both = edges.select(F.inline(F.array(link("a", "b", still), link("b", "a", still)))).select("a", "b")
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-        edges = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-        least = edges.groupBy("a").agg(F.min("b").alias("m"))
-        pairs = edges.join(least, "a")
-        edges = stored(pairs.where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-                       .union(pairs.select("a", F.col("m").alias("b"))).distinct())
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state:
+        larger = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"), (F.col("m") != F.col("a")).alias("moved"))
+        pairs = larger.join(larger.groupBy("a").agg(F.min("b").alias("m")), "a")
+        kept, more = link("a", "m", F.col("moved")), link("b", "m", F.lit(True))
+        linked = pairs.select(F.inline(F.when(F.col("b") == F.col("m"), F.array(kept)).otherwise(F.array(kept, more))))
+        edges = stored(linked.groupBy("a", "b").agg(F.max("moved").alias("moved")))
+        if edges.where("moved").isEmpty():
             return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).union(
                 edges.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())
-        state = now

@@ -159,7 +159,7 @@ def _star_links(pairs: DataFrame, texts: DataFrame, idf: np.ndarray) -> DataFram
 
 
 def _across_classes(members: list[dict], others: list[dict], idf: np.ndarray) -> Iterator[tuple[str, str]]:
-    """Similar pairs of different classes, of one block or between two blocks."""
+    """Pairs of different classes with similar texts, of one block or between two blocks."""
     same = others is members
     every = members if same else members + others
     row, hashes, weights = _weighted(pa.array([x["text"] for x in every], pa.large_string()), idf)
@@ -179,14 +179,14 @@ def _across_classes(members: list[dict], others: list[dict], idf: np.ndarray) ->
         own[code[mine]] = 0
         similar = (least >= SIMILARITY * (totals[i] + totals[rest:] - least)) | (common >= SIMILARITY * (sizes[i] + sizes[rest:] - common))
         for j in np.flatnonzero(similar & (classes[rest:] != classes[i])):
-            yield every[i]["text_key"], every[rest + j]["text_key"]
+            yield every[i]["root"], every[rest + j]["root"]
 
 
 def _rest_links(buckets: DataFrame, classes: DataFrame, texts: DataFrame, idf: np.ndarray) -> DataFrame:
-    """Similar pairs of different classes that share a bucket."""
+    """Pairs of different classes that share a bucket and have similar texts in it, by their roots."""
     shared = buckets.sparkSession.sparkContext.broadcast(idf)
-    rooted = buckets.join(classes, buckets["text_key"] == classes["node"], "left").select(
-        "key", "text_key", F.coalesce("root", "text_key").alias("root"), "chars")
+    rooted = stored(buckets.join(classes, buckets["text_key"] == classes["node"], "left").select(
+        "key", "text_key", F.coalesce("root", "text_key").alias("root"), "chars"))
     open_buckets = rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.sum("chars").alias("chars")).where(
         "low < high").select("key", F.ceil(F.col("chars") / BLOCK_CHARS).cast("int").alias("blocks"))
     held = rooted.select("key", "text_key", "root").join(open_buckets, "key").join(texts, "text_key")
@@ -222,18 +222,16 @@ def _classes(docs: DataFrame) -> DataFrame:
 
     central = buckets.groupBy("text_key").agg(F.sum("texts").alias("rank"))
     texts = stored(docs.select(F.md5("text").alias("text_key"), "text").join(central, "text_key").groupBy("text_key").agg(F.first("text").alias("text"), F.first("rank").alias("rank")))
-    ranked = buckets.select("key", "text_key").join(texts.select("text_key", "rank", F.length("text").alias("chars")), "text_key")
+    ranked = stored(buckets.select("key", "text_key").join(texts.select("text_key", "rank", F.length("text").alias("chars")), "text_key"))
     centres = ranked.groupBy("key").agg(F.max(F.struct("rank", "text_key"))["text_key"].alias("centre"))
     pairs = ranked.join(centres, "key").where("text_key <> centre").select(F.col("text_key").alias("a"), F.col("centre").alias("b")).distinct()
     texts = texts.select("text_key", "text")
-    links = stored(_star_links(pairs, texts, idf))
-    classes = connected_components(links)
-    more = stored(_rest_links(ranked, classes, texts, idf).distinct())
-    if more.take(1):
-        classes = connected_components(links.union(more))
+    classes = connected_components(_star_links(pairs, texts, idf))
+    merged = connected_components(_rest_links(ranked, classes, texts, idf)).select(F.col("node").alias("part"), F.col("root").alias("whole"))
 
-    return rows.select("doc_id", "text_key").join(classes, F.col("text_key") == F.col("node"), "left").select(
+    rooted = rows.select("doc_id", "text_key").join(classes, F.col("text_key") == F.col("node"), "left").select(
         "doc_id", "text_key", F.coalesce("root", "text_key").alias("root"))
+    return rooted.join(merged, F.col("root") == F.col("part"), "left").select("doc_id", "text_key", F.coalesce("whole", "root").alias("root"))
 
 
 def _blank(text: Column) -> Column:
