@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.operators import backlog, customers, history, quality, reports, silver_reports
+from shopstream.operators import backlog, customers, forecast, history, quality, reports, silver_reports
 from shopstream.operators.windows import silver_backfill as rebuild_windows
 from shopstream.operators.windows import windowed_revenue as minute_windows
 from shopstream.schemas import BRONZE_SCHEMA, SILVER_SCHEMA
@@ -241,3 +241,8 @@ def recommend_products(spark: SparkSession, base_dir: str) -> DataFrame:
 def order_backlog(spark: SparkSession, base_dir: str) -> DataFrame:
     """Orders in each status at the end of each day."""
     return backlog.order_backlog(_bronze(spark, base_dir), load_named(spark, base_dir, "order_status_events"))
+
+
+def demand_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Expected orders of every catalog product per day, for the last two weeks known and the next two."""
+    return forecast.forecast_demand(clean_orders(spark, base_dir), load_named(spark, base_dir, "product_catalog"))
