@@ -13,7 +13,6 @@ no list of pairs is made, and only the text of lines that met another is looked
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -50,11 +49,21 @@ def differing_parts(a: Column, b: Column, margin: int = EDITS + 1) -> Column:
     return _then(common(least, lambda x, n: F.substring(x, F.lit(1), n)), lambda start: _then(common(least - start, lambda x, n: F.right(x, n)), lambda end: cut(start, end)))
 
 
-def share_segments(a: Column, b: Column, most: int = EDITS, segments: int = 12) -> Column:
-    """Whether ``b`` holds all but ``most`` of the equal segments of ``a``, as it must within so many edits."""
-    at = lambda i: F.floor(F.length(a) * i / segments).cast("int")
-    held = [F.contains(b, F.substring(a, at(i) + 1, at(i + 1) - at(i))).cast("int") for i in range(segments)]
-    return reduce(lambda x, y: x + y, held) >= segments - most
+def neighbour_parity(line: Column) -> Column:
+    """For each of 256 groups of neighbouring characters, whether an odd number of them is in ``line``: four longs of bits.
+
+    One edit replaces two neighbourhoods by two others at most, so it flips up to four bits.
+    """
+    chars = F.split(line, "")
+    groups = F.zip_with(chars, F.slice(chars, 2, F.size(chars)), lambda x, y: F.pmod(F.xxhash64(x, y), F.lit(256)).cast("int"))
+    flip = lambda group: F.call_function("shiftleft", F.lit(1).cast("long"), group % 64)
+    part = lambda found, k: F.aggregate(found, F.lit(0).cast("long"), lambda bits, g: F.when(F.floor(g / 64) == k, bits.bitwiseXOR(flip(g))).otherwise(bits))
+    return _then(groups, lambda found: F.array(*(part(found, k) for k in range(4))))
+
+
+def flipped(a: Column, b: Column) -> Column:
+    """In how many bits two results of :func:`neighbour_parity` differ."""
+    return sum((F.bit_count(F.get(a, F.lit(k)).bitwiseXOR(F.get(b, F.lit(k)))) for k in range(4)), F.lit(0))
 
 
 def within_edits(a: Column, b: Column, most: int = EDITS) -> Column:
@@ -62,7 +71,8 @@ def within_edits(a: Column, b: Column, most: int = EDITS) -> Column:
 
     One pass over ``b``.  A bit of the state stands for a place of ``a`` near the diagonal:
     ``up`` marks where the edit table rises by one from the place before, ``down`` where it
-    falls.  ``edits`` follows the band's lower edge, and then the table's last row.
+    falls.  ``edits`` follows the band's lower edge, and then the table's last row.  Once it
+    is so high that the end can't come back to ``most``, the state stays as it is.
     """
     width = 2 * most + 2
     number = lambda x: F.lit(x).cast("long")
@@ -95,7 +105,7 @@ def within_edits(a: Column, b: Column, most: int = EDITS) -> Column:
         moved = F.shiftright(s["flat"], 1)
         return F.struct(s["less"].bitwiseOR(moved.bitwiseOR(s["more"]).bitwiseXOR(full)).alias("up"), moved.bitwiseAND(s["more"]).alias("down"), edits.alias("edits"))
 
-    step = lambda state, i: _then(_then(_then(column(state, i), with_flat), with_rows), ended)
+    step = lambda state, i: F.when(state["edits"] > 4 * most, state).otherwise(_then(_then(_then(column(state, i), with_flat), with_rows), ended))
     start = F.struct(number(((1 << (most + 1)) - 1) << (width - most - 1)).alias("up"), number(0).alias("down"), F.lit(most).alias("edits"))
     edits = F.aggregate(F.sequence(F.lit(0), n - 1), start, step, lambda s: s["edits"])
     return F.when(F.abs(m - n) > most, False).otherwise(edits <= most)
@@ -116,9 +126,9 @@ def segment_keys(line: Column, edits: int = EDITS) -> Column:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """Lines long enough to compare: ``doc_id``, ``doc`` (a hash of the row), ``place`` and ``line``."""
+    """Lines that aren't blank: ``doc_id``, ``doc`` (a hash of the row), ``place`` and ``line``."""
     split = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("doc"), F.posexplode(F.split("text", "\n")).alias("place", "line"))
-    return split.where(F.length(F.trim("line")) >= SHORTEST)
+    return split.where(F.trim("line") != "")
 
 
 #: Two hashes of a line, which together tell all lines apart.
@@ -128,15 +138,18 @@ _HERE = ("doc_id", "doc", "place")
 
 def _near_lines(lines: DataFrame) -> DataFrame:
     """Hashes of lines that an earlier, different line is within ``EDITS`` edits of."""
-    keyed = lines.select(F.xxhash64("line").alias("id"), F.explode(segment_keys(F.col("line"))).alias("key"))
+    lines = lines.where(F.length(F.trim("line")) >= SHORTEST)
+    # Each line makes keys once, however many documents have it.
+    keyed = lines.select("line").distinct().select(F.xxhash64("line").alias("id"), F.explode(segment_keys(F.col("line"))).alias("key"))
     same_key = Window.partitionBy("key")
     met = stored(keyed.withColumn("low", F.min("id").over(same_key)).withColumn("high", F.max("id").over(same_key)).where(
         "low < high").select("key", "id").distinct())
     texts = lines.withColumn("id", F.xxhash64("line")).join(bounded_broadcast(met.select("id").distinct()), "id", "left_semi")
     texts = texts.groupBy("id", "line").agg(F.min(F.struct(*_HERE)).alias("first"))
-    held = stored(met.join(texts, "id"))
+    held = stored(met.join(texts.withColumn("size", F.length("line")).withColumn("parity", neighbour_parity(F.col("line"))), "id"))
     x, y = F.col("x.line"), F.col("y.line")
-    near = F.when((F.abs(F.length(x) - F.length(y)) <= EDITS) & share_segments(x, y), _then(differing_parts(x, y), lambda s: within_edits(s["a"], s["b"])))
+    alike = (F.abs(F.col("x.size") - F.col("y.size")) <= EDITS) & (flipped(F.col("x.parity"), F.col("y.parity")) <= 4 * EDITS)
+    near = F.when(alike, _then(differing_parts(x, y), lambda s: within_edits(s["a"], s["b"])))
     earlier = (F.col("x.key") == F.col("y.key")) & (F.col("y.first") < F.col("x.first")) & near
     return held.alias("x").join(held.alias("y"), earlier, "left_semi").select(*(f("line").alias(f"near_{h}") for h, f in _HASHES.items())).distinct()
 
@@ -145,11 +158,11 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """Per document with lines to remove: ``of_id``, ``of_doc``, their ``places`` from 0, and how many are only ``near``."""
     lines = _lines(docs)
     hashed = lines.select(*_HERE, *(f("line").alias(h) for h, f in _HASHES.items()))
-    first = hashed.groupBy(*_HASHES).agg(F.min(F.struct(*_HERE)).alias("first"))
+    first = hashed.groupBy(*_HASHES).agg(F.min(F.struct(*_HERE)).alias("first"), F.count(F.lit(1)).alias("times"))
     near = stored(_near_lines(lines))
     known = first.join(bounded_broadcast(near), (F.col("h1") == F.col("near_h1")) & (F.col("h2") == F.col("near_h2")), "left")
     is_first, is_near = F.col("first") == F.struct(*_HERE), F.col("near_h1").isNotNull()
-    gone = hashed.join(known, [*_HASHES]).where(is_near | ~is_first)
+    gone = hashed.join(known.where((F.col("times") > 1) | is_near), [*_HASHES]).where(is_near | ~is_first)
     return gone.groupBy(F.col("doc_id").alias("of_id"), F.col("doc").alias("of_doc")).agg(
         F.collect_set("place").alias("places"), F.count_distinct(F.when(is_near & is_first, F.col("place"))).alias("near"))
 
@@ -173,7 +186,7 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Returns per row
     ``doc_id``, ``text`` without those lines, ``n_lines`` (before), ``n_removed`` and
     ``n_near`` (those of them with no exact copy before).  Lines of under ``SHORTEST``
-    characters always stay.  Earlier means a smaller ``doc_id`` (null first), or a place
+    characters go only if an equal one came before, and blank lines stay.  Earlier means a smaller ``doc_id`` (null first), or a place
     nearer the start of one text.  Rows that repeat both id and text keep the same lines;
     a null text stays null.
     """
