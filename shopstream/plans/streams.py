@@ -24,6 +24,7 @@ from shopstream.schemas import BRONZE_SCHEMA, SILVER_COLUMNS
 from shopstream.session import cut_lineage, use_utc, work_path
 from shopstream.sources.tables import load_named, load_or_empty, table_path
 from shopstream.sources.topic import publish_orders, read_order_stream, stage_topic_files, topic_partitions
+from shopstream.streaming.bursts import REPORT_COLUMNS, current_bursts, write_burst_reports
 from shopstream.streaming.pipeline import PipelinePaths, await_all, decoded_messages, start_pipeline, start_preview
 from shopstream.streaming.sinks import current_windows, write_bronze
 from shopstream.streaming.window_state import announce_end, write_windows
@@ -220,6 +221,15 @@ def load_test(spark: SparkSession, base_dir: str, n: int = 100_000, every_second
         F.sum("order_count").alias("orders"), F.sum("total_revenue").alias("revenue"))
 
 
+def order_bursts(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Watch the topic for buyers with three or more orders within minutes; their bursts once caught up."""
+    use_utc(spark)
+    root = target or work_path(spark, "order_bursts")
+    topic = read_order_stream(spark, "parquet", topic_glob(base_dir))
+    write_burst_reports(topic, f"{root}/reports", f"{root}/checkpoint", CATCH_UP).awaitTermination()
+    return current_bursts(spark.read.schema(REPORT_COLUMNS).parquet(f"{root}/reports"))
+
+
 # --------------------------------------------------------------------------- replays
 
 def _topic_replay(spark: SparkSession, base_dir: str, interval_micros: int):
