@@ -1,9 +1,12 @@
 """Buyers who place several orders within minutes, told while they are still at it.
 
-The state of a buyer holds the open runs of orders, not the orders: two runs that come
+The state holds the open runs of orders, not the orders: two runs of a buyer that come
 within the gap of each other are one.  So it doesn't matter in which order, or in which
 micro-batch, messages arrive.  A run is reported when it reaches the least size and again
 whenever it grows, and :func:`current_bursts` reads the newest report of each.
+
+Buyers are dealt over a fixed number of lanes, each with one state, since a visit to a
+state costs far more than the few orders of one buyer.
 """
 
 from __future__ import annotations
@@ -23,59 +26,51 @@ GAP_MICROS = 600_000_000
 LEAST_ORDERS = 3
 #: How far a message may be behind the newest one.  The topic keeps messages for a day.
 DELAY = "1 day"
+BUYER_LANES = 1024
 
-RUN = ["first", "last", "orders", "revenue"]
+RUN = ["user_id", "first", "last", "orders", "revenue"]
 REPORT_COLUMNS = "user_id string, burst_start timestamp, burst_end timestamp, orders long, revenue double"
 RUNS = "user_id string, first long, last long, orders long, revenue double"
 
 
 def merge_runs(runs: pd.DataFrame, gap: int = GAP_MICROS) -> pd.DataFrame:
-    """Runs with those joined that are at most ``gap`` apart; ``fresh`` is set if any part was."""
-    runs = runs.sort_values("first", kind="stable")
-    apart = runs["first"] > runs["last"].cummax().shift(fill_value=runs["first"].min()) + gap
+    """Runs with those of a buyer joined that are at most ``gap`` apart; ``fresh`` is set if any part was."""
+    runs = runs.sort_values(["user_id", "first"], kind="stable")
+    reached = runs.groupby("user_id")["last"].cummax().shift(fill_value=0)
+    apart = (runs["user_id"] != runs["user_id"].shift()) | (runs["first"] > reached + gap)
     return runs.groupby(apart.cumsum().to_numpy()).agg(
-        {"first": "min", "last": "max", "orders": "sum", "revenue": "sum", "fresh": "max"})
+        {"user_id": "first", "first": "min", "last": "max", "orders": "sum", "revenue": "sum", "fresh": "max"})
 
 
 class OrderRuns(StatefulProcessor):
-    """Keeps a buyer's runs of orders until no message can join them any more."""
+    """Keeps the runs of orders of a lane's buyers; those that no message can join any more go when the next ones come."""
 
     def __init__(self, gap: int, least: int):
         self.gap, self.least = gap, least
 
     def init(self, handle) -> None:
-        self.handle = handle
-        self.runs = handle.getValueState("runs", "first array<long>, last array<long>, orders array<long>, revenue array<double>")
+        self.runs = handle.getValueState(
+            "runs", "user_id array<string>, first array<long>, last array<long>, orders array<long>, revenue array<double>")
 
     def close(self) -> None:
         pass
 
-    def _store(self, runs: pd.DataFrame, watermark: int) -> None:
-        runs = runs[runs["last"] + self.gap >= watermark * 1000]
-        if len(runs):
-            self.runs.update(tuple(runs[c].tolist() for c in RUN))
-            self.handle.registerTimer(int(runs["last"].min() + self.gap) // 1000 + 1)
-        else:
-            self.runs.clear()
-
     def _held(self) -> pd.DataFrame:
-        held = self.runs.get() if self.runs.exists() else ([], [], [], [])
+        held = self.runs.get() if self.runs.exists() else [[] for _ in RUN]
         return pd.DataFrame(dict(zip(RUN, map(list, held), strict=True))).astype(
             {"first": "int64", "last": "int64", "orders": "int64", "revenue": "float64"}).assign(fresh=False)
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         runs = self._held()
         for part in rows:
-            fresh = pd.DataFrame({"first": part["arrived"], "last": part["arrived"], "orders": 1, "revenue": part["revenue"], "fresh": True})
+            fresh = pd.DataFrame({"user_id": part["user_id"], "first": part["arrived"], "last": part["arrived"], "orders": 1,
+                                  "revenue": part["revenue"], "fresh": True})
             runs = merge_runs(pd.concat([runs, fresh]) if len(runs) else fresh, self.gap)
-        self._store(runs, timerValues.getCurrentWatermarkInMs())
+        open_runs = runs[runs["last"] + self.gap >= timerValues.getCurrentWatermarkInMs() * 1000]
+        self.runs.update(tuple(open_runs[c].tolist() for c in RUN))
         told = runs[runs["fresh"] & (runs["orders"] >= self.least)]
         if len(told):
-            yield told[RUN].assign(user_id=key[0])[["user_id", *RUN]]
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        self._store(self._held(), timerValues.getCurrentWatermarkInMs())
-        return iter(())
+            yield told[RUN]
 
 
 def burst_reports(records: DataFrame, gap_micros: int = GAP_MICROS, least: int = LEAST_ORDERS, delay: str = DELAY) -> DataFrame:
@@ -89,8 +84,9 @@ def burst_reports(records: DataFrame, gap_micros: int = GAP_MICROS, least: int =
     orders = decode_orders(records.withColumn("digest", F.sha2("value", 256)), keep=("key", "digest")).where(F.col("user_id").isNotNull())
     once = orders.withWatermark("kafka_ingest_time", delay).dropDuplicates(["key", "digest", "kafka_ingest_time"])
     amount = F.when(F.col("amount").isNull() | F.isnan("amount"), 0.0).otherwise(F.col("amount"))
-    rows = once.select("user_id", "kafka_ingest_time", F.unix_micros("kafka_ingest_time").alias("arrived"), amount.alias("revenue"))
-    runs = rows.groupBy("user_id").transformWithStateInPandas(OrderRuns(gap_micros, least), RUNS, "append", "EventTime")
+    lane = F.pmod(F.xxhash64("user_id"), F.lit(BUYER_LANES)).cast("int")
+    rows = once.select(lane.alias("lane"), "user_id", "kafka_ingest_time", F.unix_micros("kafka_ingest_time").alias("arrived"), amount.alias("revenue"))
+    runs = rows.groupBy("lane").transformWithStateInPandas(OrderRuns(gap_micros, least), RUNS, "append", "EventTime")
     return runs.select("user_id", F.timestamp_micros("first").alias("burst_start"), F.timestamp_micros("last").alias("burst_end"), "orders", "revenue")
 
 

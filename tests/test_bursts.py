@@ -11,7 +11,7 @@ from shopstream.plans import streams
 from shopstream.schemas import TOPIC_SCHEMA
 from shopstream.sources.tables import load_named
 from shopstream.sources.topic import read_order_stream
-from shopstream.streaming.bursts import current_bursts, write_burst_reports
+from shopstream.streaming.bursts import BUYER_LANES, current_bursts, write_burst_reports
 
 GAP = dt.timedelta(minutes=10)
 
@@ -64,3 +64,18 @@ def test_bursts_are_told_early_and_survive_restarts(spark, tmp_path):
     assert seen == [set(), set(), {("a", 0, 5, 10.0)}]
     assert as_found(current_bursts(spark.read.parquet(reports))) == plain_bursts(spark.read.parquet(topic))
     assert spark.read.parquet(reports).where(F.col("orders") < 3).count() == 0
+
+
+def test_number_of_states_does_not_grow_with_the_buyers(spark, tmp_path):
+    # Made-up orders: every buyer orders three times within three minutes.
+    buyers = 2 * BUYER_LANES
+    value = F.format_string('{"order_id": "%d", "user_id": "buyer-%d", "amount": 1.0}', "id", F.col("id") % buyers)
+    spark.range(3 * buyers).select(
+        F.lit(b"k").alias("key"), F.encode(value, "UTF-8").alias("value"), F.lit("orders").alias("topic"), F.lit(0).alias("partition"), F.col("id").alias("offset"),
+        F.timestamp_seconds(1_772_000_000 + 60 * F.floor(F.col("id") / buyers)).alias("timestamp"), F.lit(0).alias("timestamp_type"),
+    ).write.parquet(str(tmp_path / "topic"))
+    query = write_burst_reports(read_order_stream(spark, "parquet", str(tmp_path / "topic")), str(tmp_path / "reports"), str(tmp_path / "checkpoint"), {"availableNow": True})
+    query.awaitTermination()
+    held = [x["numRowsTotal"] for p in query.recentProgress for x in p["stateOperators"] if x["operatorName"].startswith("transformWithState")]
+    assert 0 < max(held) <= BUYER_LANES
+    assert current_bursts(spark.read.parquet(str(tmp_path / "reports"))).where("orders = 3 and revenue = 3").count() == buyers
