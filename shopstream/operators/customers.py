@@ -98,10 +98,15 @@ def recommend_products(bronze: DataFrame, catalog: DataFrame, most: int = 5) ->
     ways = [pairs.select(F.col(a).alias("owned"), F.col(b).alias("product"), (F.col("buyers") / F.col(n)).alias("score"))
             for a, b, n in (("product_a", "product_b", "buyers_a"), ("product_b", "product_a", "buyers_b"))]
     sold = catalog.select("product").where(F.col("product").isNotNull()).distinct()
-    advice = ways[0].unionByName(ways[1]).join(sold, "product", "left_semi")
+    advice = ways[0].unionByName(ways[1]).join(sold, "product", "left_semi").groupBy("owned").agg(
+        F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("low"), "product"))).alias("_advice"))
     baskets = _baskets(bronze)
-    wanted = baskets.select("_set").distinct().select("_set", F.explode("_set").alias("owned")).join(advice, "owned").where(
-        ~F.array_contains("_set", F.col("product"))).groupBy("_set", "product").agg(F.max("score").alias("score"))
-    rank = F.row_number().over(Window.partitionBy("_set").orderBy(F.desc("score"), "product"))
-    best = wanted.withColumn("rank", rank).where(F.col("rank") <= most)
-    return baskets.join(best, "_set").select("user_id", "rank", "product", "score")
+    # A set's best products are each among the first new ones of the product they go best with, so no others are kept.
+    first = F.slice(F.filter("_advice", lambda x: ~F.array_contains("_set", x["product"])), 1, most)
+    wanted = baskets.select("_set").distinct().select("_set", F.explode("_set").alias("owned")).join(advice, "owned").groupBy("_set").agg(
+        F.sort_array(F.flatten(F.collect_list(first))).alias("_wanted"))
+    names = F.slice(F.array_distinct("_wanted.product"), 1, most)
+    best = wanted.select("_set", F.transform(names, lambda p: F.struct(
+        p.alias("product"), (-F.filter("_wanted", lambda x: x["product"] == p)[0]["low"]).alias("score"))).alias("_best"))
+    return baskets.join(best, "_set").select("user_id", F.posexplode("_best").alias("_at", "_to")).select(
+        "user_id", (F.col("_at") + 1).alias("rank"), "_to.product", "_to.score")
